@@ -392,3 +392,8 @@ def check_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
     merged = releases.merge_releases(_curated(spark, folder).measures, _typed_releases(spark, folder).valid)
     return releases.referential_orphans(merged, s.dim_hospital, s.dim_measure, s.dim_date)
+
+
+def impute_ed_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median ED time for facilities that do not report it."""
+    return reports.impute_ed_time(_mart(spark, folder))

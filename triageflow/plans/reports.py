@@ -314,3 +314,61 @@ __all__ = [
     "top_bottlenecks",
     "volume_mix",
 ]
+
+
+# Predictors of the arrival-to-departure time, in order of preference.
+IMPUTE_PREDICTORS = ["op_18a_minutes", "op_18d_minutes", "op_18c_minutes"]
+
+
+def impute_ed_time(mart: DataFrame, target: str = DEFAULT_RANK_MEASURE) -> DataFrame:
+    """Fill a facility's missing ``target`` minutes from its other measures.
+
+    For each predictor (all-patient, transfer and psychiatric ED times) a
+    ratio ``target / predictor`` is fitted as the median over facilities that
+    report both, per ED volume band (a band without such facilities uses the
+    national ratio). A facility without ``target`` gets its first available
+    predictor times that ratio; with no predictor, the median ``target`` of
+    its state, else the national median. Observed values are kept as they
+    are. Returns ``facility_id, state, ed_volume, <target>, imputed_minutes,
+    method``.
+    """
+    def ratio(p: str) -> F.Column:
+        both = F.col(target).isNotNull() & F.col(p).isNotNull() & (F.col(p) > 0)
+        return F.when(both, F.col(target) / F.col(p))
+
+    # One aggregation per grouping: per volume band, per state, national.
+    by_band = mart.groupBy(F.col("ed_volume").alias("_band")).agg(
+        *[F.median(ratio(p)).alias(f"_r_{p}") for p in IMPUTE_PREDICTORS]
+    )
+    by_state = mart.groupBy(F.col("state").alias("_state")).agg(F.median(target).alias("_state_med"))
+    national = mart.agg(
+        *[F.median(ratio(p)).alias(f"_n_{p}") for p in IMPUTE_PREDICTORS], F.median(target).alias("_nat_med")
+    )
+    rows = mart.select("facility_id", "state", "ed_volume", target, *IMPUTE_PREDICTORS)
+    rows = rows.join(by_band, rows["ed_volume"].eqNullSafe(by_band["_band"]), "left").drop("_band")
+    rows = rows.join(by_state, rows["state"].eqNullSafe(by_state["_state"]), "left").drop("_state")
+    # The national figures are one row: broadcasting them is bounded.
+    rows = rows.crossJoin(F.broadcast(national))
+
+    estimate = F.lit(None).cast("double")
+    method = F.lit(None).cast("string")
+    for p in reversed(IMPUTE_PREDICTORS):
+        r = F.coalesce(F.col(f"_r_{p}"), F.col(f"_n_{p}"))
+        usable = F.col(p).isNotNull() & r.isNotNull()
+        estimate = F.when(usable, F.col(p) * r).otherwise(estimate)
+        method = F.when(usable, F.lit(f"ratio_{p}")).otherwise(method)
+    estimate = F.coalesce(estimate, F.col("_state_med"), F.col("_nat_med"))
+    method = F.coalesce(
+        method,
+        F.when(F.col("_state_med").isNotNull(), F.lit("state_median")),
+        F.when(F.col("_nat_med").isNotNull(), F.lit("national_median")),
+    )
+    observed = F.col(target).isNotNull()
+    return rows.select(
+        "facility_id",
+        "state",
+        "ed_volume",
+        target,
+        F.when(observed, F.col(target)).otherwise(estimate).cast("double").alias("imputed_minutes"),
+        F.when(observed, F.lit("observed")).otherwise(method).alias("method"),
+    )

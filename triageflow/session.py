@@ -7,6 +7,7 @@ checkpoints and lineage cuts: the cluster's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,15 +33,18 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none: jobs must not fall back to a
-    machine-local folder.
+    On a cluster the setting is required: a machine-local folder is not
+    visible to other executors. Only a local-mode session (one machine)
+    without the setting gets a fresh temporary folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
-    return root.rstrip("/")
+    root = tempfile.mkdtemp(prefix="triageflow-")
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def workspace(spark: SparkSession, purpose: str) -> str:
