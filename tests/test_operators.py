@@ -95,3 +95,15 @@ def test_gates_raise_naming_extract(spark):
     with pytest.raises(ValidationError, match="duplicate_keys"):
         enforce(gate_report(dups, "t3", ["k"], True))
     enforce(gate_report(dups, "t4", ["k"], False))  # landing gates allow repeats
+
+
+def test_attribute_history_does_not_depend_on_slice_width(spark, data_dir):
+    import os
+
+    from triageflow.plans.releases import facility_attribute_history
+    from triageflow.sources.tables import measure_releases
+
+    rel = measure_releases(spark, os.path.join(data_dir, "odd"))
+    widths = [1, 60, 3600, 10**9]
+    results = [_rows(facility_attribute_history(rel, chunk_seconds=w)) for w in widths]
+    assert all(r == results[0] for r in results[1:])

@@ -154,12 +154,25 @@ def replace_release_periods(base: DataFrame, valid: DataFrame) -> DataFrame:
 HISTORY_ATTRIBUTES = ["facility_name", "address", "city", "state", "zip_code", "county", "telephone_number"]
 
 
-def facility_attribute_history(releases: DataFrame, condition: str = ED_CONDITION) -> DataFrame:
+def _by_time(cols: list[str]) -> list[Column]:
+    return [F.col(c) for c in cols]
+
+
+def facility_attribute_history(
+    releases: DataFrame, condition: str = ED_CONDITION, chunk_seconds: int = 60
+) -> DataFrame:
     """Dated versions of each facility's attributes as releases publish them.
 
     A version starts at a facility's first row and whenever the attribute
     tuple differs from the previous row's (NULL equals NULL), ordering by
     ``published_at`` then ``change_seq``; resent rows count once.
+
+    One facility may publish a large share of all rows, so the ordered scan
+    is split by time: windows run per (facility, ``chunk_seconds`` slice of
+    ``published_at``), and each slice's first row is compared with the
+    previous slice's last row through a small per-slice boundary table
+    (one row per facility and non-empty slice). The same split finds each
+    version's end. No window ever holds more than one slice of one facility.
     """
     ed = releases.where(F.col("condition") == F.lit(condition)).select(
         "change_seq",
@@ -173,22 +186,39 @@ def facility_attribute_history(releases: DataFrame, condition: str = ED_CONDITIO
         fill_default(blank_to_null("county_parish")).alias("county"),
         fill_default(blank_to_null("telephone_number")).alias("telephone_number"),
     ).where(F.col("facility_id").isNotNull())
-    rows = ed.dropDuplicates(["change_seq"])
-    tup = F.struct(*[F.col(c) for c in HISTORY_ATTRIBUTES])
-    w = Window.partitionBy("facility_id").orderBy("published_at", "change_seq")
-    flagged = rows.select(
-        "facility_id",
-        "published_at",
-        "change_seq",
-        *HISTORY_ATTRIBUTES,
-        (~F.coalesce(F.lag(tup).over(w).eqNullSafe(tup), F.lit(False))).alias("_starts"),
+    slice_ = F.floor(F.unix_micros("published_at") / F.lit(chunk_seconds * 1_000_000)).cast("long")
+    rows = ed.dropDuplicates(["change_seq"]).withColumn("_slice", slice_).withColumn(
+        "_t", F.struct(*[F.col(c) for c in HISTORY_ATTRIBUTES])
+    )
+    order = ["published_at", "change_seq"]
+    in_slice = Window.partitionBy("facility_id", "_slice").orderBy(*order)
+
+    # Last tuple of every slice, then the previous non-empty slice's last tuple.
+    last = rows.groupBy("facility_id", "_slice").agg(
+        F.max(F.struct(*_by_time(order), F.col("_t").alias("t"))).alias("_last")
+    )
+    per_facility = Window.partitionBy("facility_id").orderBy("_slice")
+    bounds = last.select("facility_id", "_slice", F.lag("_last.t").over(per_facility).alias("_prev_slice_t"))
+
+    flagged = rows.withColumn("_prev_t", F.lag("_t").over(in_slice)).join(bounds, ["facility_id", "_slice"], "left")
+    prev = F.when(F.col("_prev_t").isNotNull(), F.col("_prev_t")).otherwise(F.col("_prev_slice_t"))
+    versions = flagged.where(prev.isNull() | ~prev.eqNullSafe(F.col("_t"))).select(
+        "facility_id", "_slice", *order, *HISTORY_ATTRIBUTES
+    )
+
+    # A version ends where the next one starts: in its slice, else in the
+    # next slice that starts a version.
+    firsts = versions.groupBy("facility_id", "_slice").agg(F.min("published_at").alias("_first_from"))
+    next_first = firsts.select(
+        "facility_id", "_slice", F.lead("_first_from").over(per_facility).alias("_next_slice_from")
+    )
+    ended = versions.withColumn("_next_in_slice", F.lead("published_at").over(in_slice)).join(
+        next_first, ["facility_id", "_slice"], "left"
     )
-    versions = flagged.where("_starts")
-    wv = Window.partitionBy("facility_id").orderBy("published_at", "change_seq")
-    return versions.select(
+    return ended.select(
         "facility_id",
         F.col("published_at").alias("valid_from"),
-        F.lead("published_at").over(wv).alias("valid_to"),
+        F.coalesce(F.col("_next_in_slice"), F.col("_next_slice_from")).alias("valid_to"),
         *HISTORY_ATTRIBUTES,
     )
 
