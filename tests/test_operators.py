@@ -107,3 +107,14 @@ def test_attribute_history_does_not_depend_on_slice_width(spark, data_dir):
     widths = [1, 60, 3600, 10**9]
     results = [_rows(facility_attribute_history(rel, chunk_seconds=w)) for w in widths]
     assert all(r == results[0] for r in results[1:])
+
+
+def test_overall_and_within_ranks_match_separate_ranks(spark):
+    from triageflow.operators.ranking import rank_overall_and_within
+
+    rnd = random.Random(11)
+    rows = [(i, rnd.choice(["A", "B", None]), rnd.choice([None, 1.0, 2.0, 2.0, 5.5, 300.0])) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, g string, v double")
+    both = _rows(rank_overall_and_within(df, "v", "g", "n", "w"))
+    sep = rank_desc(rank_desc(df, "v", out="n"), "v", partition=["g"], out="w")
+    assert both == _rows(sep)

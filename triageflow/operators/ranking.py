@@ -60,13 +60,19 @@ def value_ranks(
     partition: Sequence[str] = (),
     out: str = "rank",
     sub_buckets: int = 64,
+    weight: str | None = None,
 ) -> DataFrame:
-    """One row per distinct (partition, value) with its descending rank."""
+    """One row per distinct (partition, value) with its descending rank.
+
+    ``weight`` names a column of row counts when ``df`` is already a
+    histogram; otherwise each row counts once.
+    """
     keys = list(partition)
+    n = F.sum(weight) if weight else F.count(F.lit(1))
     hist = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(n.alias("_n"))
         .withColumn("_b", order_bucket(F.col(value), sub_buckets))
     )
     above_all = Window.partitionBy(*keys).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -106,3 +112,27 @@ def rank_desc(
     cond = [df[k].eqNullSafe(r[f"_rk_{k}"]) for k in keys] + [df[value] == r["_rk_value"]]
     joined = df.join(r, cond, "left")
     return joined.select(*[df[c] for c in df.columns], r[out])
+
+
+def rank_overall_and_within(
+    df: DataFrame,
+    value: str,
+    group: str,
+    overall_out: str,
+    within_out: str,
+    sub_buckets: int = 64,
+) -> DataFrame:
+    """Add an overall rank and a rank within ``group`` in one pass.
+
+    Both come from one ``(group, value)`` histogram of ``df``, and a single
+    join brings them back, instead of two histograms and two joins.
+    """
+    hist = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    within = value_ranks(hist, value, [group], within_out, sub_buckets, weight="_cnt")
+    overall = value_ranks(hist, value, [], overall_out, sub_buckets, weight="_cnt")
+    both = within.join(overall, value).select(
+        F.col(group).alias("_rk_group"), F.col(value).alias("_rk_value"), overall_out, within_out
+    )
+    cond = [df[group].eqNullSafe(both["_rk_group"]), df[value] == both["_rk_value"]]
+    joined = df.join(both, cond, "left")
+    return joined.select(*[df[c] for c in df.columns], both[overall_out], both[within_out])

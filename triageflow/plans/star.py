@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triageflow.functions import plain_decimal
-from triageflow.operators.ranking import rank_desc
+from triageflow.operators.ranking import rank_desc, rank_overall_and_within
 from triageflow.plans.standardize import Curated
 from triageflow.sources.tables import CURATED_FACILITY_COLUMNS, CURATED_MEASURE_COLUMNS, GRAIN
 
@@ -175,8 +175,7 @@ def control_tower_mart(dim_h: DataFrame, pivot: DataFrame, measure: str = DEFAUL
     """One row per facility of the dimension: attributes, pivoted measures,
     national and in-state ranks over the mart's own facilities."""
     wide = dim_h.select(*CURATED_FACILITY_COLUMNS).join(pivot, "facility_id", "left")
-    ranked = rank_desc(wide, measure, out="national_rank")
-    ranked = rank_desc(ranked, measure, partition=["state"], out="state_rank")
+    ranked = rank_overall_and_within(wide, measure, "state", "national_rank", "state_rank")
     return ranked.select(*MART_COLUMNS)
 
 
