@@ -132,8 +132,8 @@ def test_strict_load_rejects_whole_files(spark, tmp_path):
         "file_name string, kind string, body string",
     )
     result = load.run_load(spark, files, "loadtest", str(tmp_path / "loadtest.db"))
-    verdict = {r["file_name"]: (r["loaded"], r["records"]) for r in result.report.collect()}
-    assert verdict == {
+    decision = {r["file_name"]: (r["loaded"], r["records"]) for r in result.report.collect()}
+    assert decision == {
         "h_good": (True, 2),
         "h_state": (False, 2),
         "h_extra": (False, 1),

@@ -117,10 +117,10 @@ def plan_load(files: DataFrame, targets: tuple[LoadTarget, ...] = TARGETS) -> Lo
     for t in targets:
         delivered = files.where(F.col("kind") == t.kind).select("file_name", "body")
         typed = typed_records(parse_records(delivered), t)
-        verdict = typed.groupBy("file_name").agg(
+        decision = typed.groupBy("file_name").agg(
             F.min(F.col("_ok")).alias("_all_ok"), F.count(F.lit(1)).cast("long").alias("records")
         )
-        per_file = delivered.select("file_name").join(verdict, "file_name", "left").select(
+        per_file = delivered.select("file_name").join(decision, "file_name", "left").select(
             "file_name",
             F.lit(t.table).alias("target_table"),
             F.coalesce(F.col("_all_ok"), F.lit(True)).alias("loaded"),
@@ -139,7 +139,7 @@ def run_load(spark: SparkSession, files: DataFrame, namespace: str, location: st
     """Full refresh: create the namespace if absent, validate every file, then
     replace each typed table with the records of its accepted files.
 
-    Verdicts are checkpointed first, so every file is checked before any
+    Decisions are checkpointed first, so every file is checked before any
     table is touched and the tables are written from one evaluation.
     """
     ensure_namespace(spark, namespace, location)
