@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import re
 
-from triageflow.plans import queries
+from triageflow.plans import queries, standardize, star
+from triageflow.sources.tables import care_measures
 
 
 def _plan(df) -> str:
@@ -24,7 +25,8 @@ def test_single_column_query_reads_one_column(spark, data_dir):
 
 
 def test_mart_has_no_whole_table_window_over_facilities(spark, data_dir):
-    plan = _plan(queries.control_tower_mart(spark, os.path.join(data_dir, "sf0.001")))
+    source = care_measures(spark, os.path.join(data_dir, "sf0.001"))
+    plan = _plan(star.build_star(spark, standardize.curated_from_source(source)).mart)
     specs = re.findall(r"(\w+\([^()]*\)) windowspecdefinition\(([^,]*)", plan)
     assert specs
     for func, first in specs:

@@ -18,13 +18,13 @@ MINUTE_MEASURES = ("OP_18a", "OP_18b", "OP_18c", "OP_18d")
 MISSING_SCORE_TOKENS = ("", "Not Available", "N/A")
 
 # A plain decimal number: optional sign, digits, optional point and digits.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Period bounds as delivered: two-digit month and day, four-digit year.
-MDY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+MDY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 # Dates in the curated CSV layout.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

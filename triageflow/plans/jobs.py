@@ -2,18 +2,21 @@
 sources through real writes.
 
 Every run writes under a fresh folder of the shared checkpoint root
-(``spark.checkpoint.dir``), so reruns and concurrent runs never collide and
-nothing machine-local is used. Each function takes a session and the folder
+(``spark.checkpoint.dir``), and every load into the catalog has a namespace of
+its own, so reruns and concurrent runs never collide and nothing machine-local
+is used. Each function takes a session and the folder
 of delivered tables, runs its job, and returns what it wrote, read back.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triageflow.plans import ingest, load, standardize, star
-from triageflow.session import ensure_checkpoint_dir, workspace
+from triageflow.session import checkpoint_root, ensure_checkpoint_dir, workspace
 from triageflow.sources import catalog, csv_text
 from triageflow.sources.tables import (
     CURATED_FACILITY_COLUMNS,
@@ -108,8 +111,11 @@ def scan_landing_csv(spark: SparkSession, folder: str) -> DataFrame:
     root = _run_root(spark, "landing_csv")
     land = ingest.landing(care_measures(spark, folder))
     csv_text.write_csv(land.measures, f"{root}/measure_extract")
-    csv_text.write_csv(land.facilities, f"{root}/hospital_reference")
-    csv_text.read_csv(spark, f"{root}/hospital_reference", FACILITY_COLUMNS)
+    facilities = land.facilities.select(*FACILITY_COLUMNS).checkpoint()
+    csv_text.write_csv(facilities, f"{root}/hospital_reference")
+    back = csv_text.read_csv(spark, f"{root}/hospital_reference", FACILITY_COLUMNS)
+    if not facilities.exceptAll(back).unionByName(back.exceptAll(facilities)).isEmpty():
+        raise ValueError("the facility reference does not read back as it was written")
     return csv_text.read_csv(spark, f"{root}/measure_extract", MEASURE_COLUMNS)
 
 
@@ -130,20 +136,17 @@ def sink_csv_single(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{root}/mart_ed_control_tower"
     csv_text.export_single_csv(mart, target)
     csv_text.export_single_csv(mart, target)
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    data_files = sum(1 for st in fs.listStatus(path) if st.getPath().getName().endswith(".csv"))
     header = ",".join(mart.columns)
     lines = spark.read.text(target)
+    files = lines.select(F.input_file_name().alias("file")).agg(F.countDistinct("file").alias("data_files"))
     back = csv_text.read_csv(spark, target, mart.columns)
     as_text = mart.select(*[F.col(c).cast("string").alias(c) for c in mart.columns])
     differs = as_text.exceptAll(back).unionByName(back.exceptAll(as_text))
     stats = lines.agg(F.count_if(F.col("value") == header).cast("long").alias("header_lines")).crossJoin(
         back.agg(F.count(F.lit(1)).cast("long").alias("records"))
     )
-    return stats.crossJoin(differs.agg((F.count(F.lit(1)) == 0).alias("roundtrip_equal"))).select(
-        F.lit(data_files).cast("long").alias("data_files"), "header_lines", "records", "roundtrip_equal"
+    return stats.crossJoin(files).crossJoin(differs.agg((F.count(F.lit(1)) == 0).alias("roundtrip_equal"))).select(
+        "data_files", "header_lines", "records", "roundtrip_equal"
     )
 
 
@@ -170,18 +173,24 @@ def layer_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replace_typed_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Recreate ``raw.hospital_standardized`` from the curated rows, twice."""
-    root = _run_root(spark, "catalog")
+    """Recreate the typed facility table from the curated rows, twice."""
+    namespace = _namespace(spark)
     facilities = standardize.curated_from_source(care_measures(spark, folder)).facilities
-    catalog.ensure_namespace(spark, "raw", f"{root}/raw.db")
-    catalog.replace_table(facilities.select(*CURATED_FACILITY_COLUMNS), "raw", "hospital_standardized")
-    return catalog.replace_table(facilities.select(*CURATED_FACILITY_COLUMNS), "raw", "hospital_standardized")
+    catalog.replace_table(facilities.select(*CURATED_FACILITY_COLUMNS), namespace, "hospital_standardized")
+    return catalog.replace_table(facilities.select(*CURATED_FACILITY_COLUMNS), namespace, "hospital_standardized")
+
+
+def _namespace(spark: SparkSession) -> str:
+    """A new catalog namespace, kept in the shared folder's warehouse rather than in a run's own folder."""
+    ensure_checkpoint_dir(spark)
+    name = f"raw_{uuid.uuid4().hex[:12]}"
+    catalog.ensure_namespace(spark, name, f"{checkpoint_root(spark)}/triageflow/warehouse/{name}.db")
+    return name
 
 
 def _warehouse(spark: SparkSession, folder: str) -> tuple[load.LoadResult, str]:
-    root = _run_root(spark, "warehouse")
-    namespace = "raw"
-    return load.run_load(spark, extract_files(spark, folder), namespace, f"{root}/raw.db"), namespace
+    namespace = _namespace(spark)
+    return load.run_load(spark, extract_files(spark, folder), namespace), namespace
 
 
 def load_curated_files(spark: SparkSession, folder: str) -> DataFrame:

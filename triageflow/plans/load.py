@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triageflow.functions import is_plain_decimal, parse_iso_date
+from triageflow.session import workspace
 from triageflow.sources.catalog import ensure_namespace
 from triageflow.sources.csv_text import null_token, parse_records
 
@@ -110,13 +111,22 @@ class LoadResult:
     loaded: dict[str, DataFrame]  # table -> accepted typed rows (with file_name)
 
 
-def plan_load(files: DataFrame, targets: tuple[LoadTarget, ...] = TARGETS) -> LoadResult:
-    """Validate delivered files against their targets (lazy)."""
+def plan_load(
+    files: DataFrame, targets: tuple[LoadTarget, ...] = TARGETS, staging: str | None = None
+) -> LoadResult:
+    """Validate delivered files against their targets.
+
+    With a ``staging`` folder each file body is parsed once and its typed
+    records are read from there; without one the plan stays lazy.
+    """
     reports = []
     loaded = {}
     for t in targets:
         delivered = files.where(F.col("kind") == t.kind).select("file_name", "body")
         typed = typed_records(parse_records(delivered), t)
+        if staging:
+            typed.write.parquet(f"{staging}/{t.table}")
+            typed = files.sparkSession.read.schema(typed.schema).parquet(f"{staging}/{t.table}")
         decision = typed.groupBy("file_name").agg(
             F.min(F.col("_ok")).alias("_all_ok"), F.count(F.lit(1)).cast("long").alias("records")
         )
@@ -135,7 +145,7 @@ def plan_load(files: DataFrame, targets: tuple[LoadTarget, ...] = TARGETS) -> Lo
     return LoadResult(report=report, loaded=loaded)
 
 
-def run_load(spark: SparkSession, files: DataFrame, namespace: str, location: str) -> LoadResult:
+def run_load(spark: SparkSession, files: DataFrame, namespace: str, location: str | None = None) -> LoadResult:
     """Full refresh: create the namespace if absent, validate every file, then
     replace each typed table with the records of its accepted files.
 
@@ -143,7 +153,7 @@ def run_load(spark: SparkSession, files: DataFrame, namespace: str, location: st
     table is touched and the tables are written from one evaluation.
     """
     ensure_namespace(spark, namespace, location)
-    plan = plan_load(files)
+    plan = plan_load(files, staging=workspace(spark, "load_staging"))
     report = plan.report.checkpoint()
     loaded = {}
     for t in TARGETS:

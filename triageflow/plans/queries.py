@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from triageflow import functions as fx
 from triageflow.operators.dedup import keep_smallest
-from triageflow.plans import checks, ingest, releases, reports, standardize, star
-from triageflow.sources.tables import SOURCE_COLUMNS, care_measures, measure_releases
+from triageflow.plans import checks, incremental, ingest, releases, reports, standardize, star
+from triageflow.session import workspace
+from triageflow.sources.tables import CURATED_MEASURE_COLUMNS, SOURCE_COLUMNS, care_measures, measure_releases
 
 
 def _curated(spark: SparkSession, folder: str) -> standardize.Curated:
@@ -25,8 +26,16 @@ def _star(spark: SparkSession, folder: str) -> star.Star:
     return star.build_star(spark, _curated(spark, folder))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a fresh shared folder and read it back."""
+    path = f"{workspace(df.sparkSession, 'tables')}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _mart(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).mart
+    """The mart as written: reports scan it instead of building it again for each reference."""
+    return _written(_star(spark, folder).mart, "mart_ed_control_tower")
 
 
 # ---------------------------------------------------------------- projections
@@ -151,9 +160,13 @@ def standardize_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standardize_all_conditions(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated measure rows of every condition, keyed by condition."""
-    measures, _ = standardize.curate_all_conditions(care_measures(spark, folder))
-    return measures
+    """Curated measure rows of every condition, keyed by condition, as written.
+
+    Rows set aside, those without an id included, are written to the quarantine.
+    """
+    measures, quarantined = standardize.curate_all_conditions(care_measures(spark, folder))
+    _written(quarantined, "all_conditions_quarantine")
+    return _written(measures, "all_conditions_standardized")
 
 
 # ------------------------------------------------------------------ quality
@@ -250,7 +263,7 @@ def rank_in_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def control_tower_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """The facility-grain mart with both ranks."""
+    """The facility-grain mart with both ranks, written as ``mart_ed_control_tower``."""
     return _mart(spark, folder)
 
 
@@ -362,9 +375,17 @@ def _typed_releases(spark: SparkSession, folder: str) -> releases.TypedReleases:
     return releases.type_releases(measure_releases(spark, folder))
 
 
+def _loaded_releases(spark: SparkSession, folder: str, replace: bool) -> DataFrame:
+    root = workspace(spark, "releases")
+    table = f"{root}/ed_throughput_standardized"
+    incremental.ensure_table(spark, _curated(spark, folder).measures, table)
+    incremental.apply_releases(spark, table, _typed_releases(spark, folder), f"{root}/quarantine", replace)
+    return spark.read.parquet(table)
+
+
 def merge_measure_releases(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated measures with later releases upserted by grain."""
-    return releases.merge_releases(_curated(spark, folder).measures, _typed_releases(spark, folder).valid)
+    """The written curated measure table after later releases were upserted by grain."""
+    return _loaded_releases(spark, folder, replace=False).select(*releases.MERGED_COLUMNS)
 
 
 def replay_releases(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,8 +394,8 @@ def replay_releases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replace_release_periods(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated measures with every released period replaced wholesale."""
-    return releases.replace_release_periods(_curated(spark, folder).measures, _typed_releases(spark, folder).valid)
+    """The written curated measure table after every released period was replaced wholesale."""
+    return _loaded_releases(spark, folder, replace=True).select(*CURATED_MEASURE_COLUMNS, "release_id")
 
 
 def release_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -154,8 +154,13 @@ def curate_all_conditions(source: DataFrame) -> tuple[DataFrame, DataFrame]:
     cleaned = source.where(blank_to_null("condition").isNotNull()).select(
         *[blank_to_null(c).alias(c) for c in SOURCE_COLUMNS]
     )
-    ids_present = F.col("facility_id").isNotNull() & F.col("measure_id").isNotNull()
-    kept = cleaned.where(ids_present).select(*MEASURE_COLUMNS)
+    no_id = (
+        F.when(F.col("facility_id").isNull(), F.lit("null_facility_id"))
+        .when(F.col("measure_id").isNull(), F.lit("null_measure_id"))
+    )
+    kept = cleaned.where(no_id.isNull()).select(*MEASURE_COLUMNS)
     typed = typed_measures(dedup_grain(kept, ["condition", *GRAIN]), extra_keys=["condition"])
     measures = typed.where(F.col("reason").isNull()).select("condition", *CURATED_MEASURE_COLUMNS)
-    return measures, typed.where(F.col("reason").isNotNull())
+    unkeyed = typed_measures(cleaned.where(no_id.isNotNull()).select(*MEASURE_COLUMNS), extra_keys=["condition"])
+    unkeyed = unkeyed.withColumn("reason", no_id)
+    return measures, typed.where(F.col("reason").isNotNull()).unionByName(unkeyed)

@@ -34,13 +34,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting is required: a machine-local folder is not
-    visible to other executors. Only a local-mode session (one machine)
+    visible to other executors. Only a session without executors of its own
     without the setting gets a fresh temporary folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
     root = tempfile.mkdtemp(prefix="triageflow-")
     spark.sparkContext.setCheckpointDir(root)
