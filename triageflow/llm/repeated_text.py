@@ -25,6 +25,7 @@ from triageflow.llm.common import documents, settle
 LENGTH = 400  # bytes of a string that counts as repeated
 GRAM = 128  # bytes of the hashed strings inside it
 STEP = 4_000_000  # bytes worked on at a time
+SORTED_BYTES = 1_000_000  # bytes whose suffixes are sorted together, on average
 
 BASE = 0x5851F42D4C957F2D  # odd, so that powers have inverses modulo 2**64
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -119,12 +120,20 @@ def repeated_places(texts: list[bytes]) -> list[np.ndarray]:
     order = np.argsort(every, kind="stable")
     equal = np.flatnonzero(every[order[1:]] == every[order[:-1]])
     found = np.zeros(len(every), bool)
-    one, other = order[equal], order[equal + 1]
-    text_one, text_other = np.searchsorted(begins, one, "right") - 1, np.searchsorted(begins, other, "right") - 1
-    for a, i, b, j in zip(text_one.tolist(), one.tolist(), text_other.tolist(), other.tolist()):
-        p, q = i - int(begins[a]), j - int(begins[b])
-        if texts[a][p : p + LENGTH] == texts[b][q : q + LENGTH]:
-            found[i] = found[j] = True
+    pairs = np.stack([order[equal], order[equal + 1]], axis=1)
+    pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
+    owner = np.searchsorted(begins, pairs, "right") - 1
+    # Places that follow each other in both texts are compared as one longer string.
+    goes_on = (np.diff(pairs, axis=0) == 1).all(axis=1) & (np.diff(owner, axis=0) == 0).all(axis=1)
+    edges = np.flatnonzero(np.concatenate([[True], ~goes_on, [True]])) if len(pairs) else np.zeros(1, np.int64)
+    for first, after in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        a, b = owner[first].tolist()
+        i, j = pairs[first].tolist()
+        p, q, count = i - int(begins[a]), j - int(begins[b]), after - first
+        whole = texts[a][p : p + count - 1 + LENGTH] == texts[b][q : q + count - 1 + LENGTH]
+        for k in [slice(0, count)] if whole else [slice(k, k + 1) for k in range(count)]:
+            if whole or texts[a][p + k.start : p + k.start + LENGTH] == texts[b][q + k.start : q + k.start + LENGTH]:
+                found[i + k.start : i + k.stop] = found[j + k.start : j + k.stop] = True
     return np.split(found, np.cumsum(counts)[:-1])
 
 
@@ -167,15 +176,18 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
         "alike",
     )
     mixed = alike.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts"), F.max("again").alias("again"))
+    unsettled = settle(alike.join(mixed.where("texts > 1 or again > 0").select("bucket"), "bucket"), "unsettled")
+    size = unsettled.agg(F.sum(F.col("one.last") - F.col("one.first") + LENGTH)).first()[0] or 0
     wanted = (
-        alike.join(mixed.where("texts > 1 or again > 0").select("bucket"), "bucket")
-        .groupBy(F.col("one.doc_id").alias("id"), F.col("one.text_key").alias("key"))
+        unsettled.groupBy(F.col("one.doc_id").alias("id"), F.col("one.text_key").alias("key"))
         .agg(F.collect_list(F.struct("bucket", "digest", F.col("one.first"), F.col("one.last"))).alias("parts"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
     part = F.substring(F.col("text").cast("binary"), F.col("p.first").cast("int") + 1, (F.col("p.last") - F.col("p.first")).cast("int") + LENGTH)
     parts = keyed.join(wanted, same).select("text", F.explode("parts").alias("p")).select("p.bucket", "p.digest", part.alias("part"))
-    compared = parts.dropDuplicates(["bucket", "digest"]).groupBy("bucket").applyInPandas(
+    # Equal strings share a bucket, so any set of whole buckets can be sorted together.
+    together = F.pmod("bucket", F.lit(size // SORTED_BYTES + 1)).alias("together")
+    compared = parts.dropDuplicates(["bucket", "digest"]).groupBy(together).applyInPandas(
         _compare, "bucket bigint, digest binary, spans array<bigint>"
     )
     whole = alike.where("times > 1").select("bucket", "digest", F.lit(None).cast("array<bigint>").alias("spans"))
