@@ -59,7 +59,7 @@ def test_source_file_stream_equals_batch_parse(spark, data_dir, tmp_path):
     batch = sfiles.landing_rows(extract_files(spark, folder))
     keyed = F.col("facility_id").isNotNull() & F.col("measure_id").isNotNull()
     assert _bag(streamed.select(*batch.columns)) == _bag(batch.where(keyed))
-    aside = spark.read.parquet(f"{root}/measure_extract").where("quarantined")
+    aside = spark.read.parquet(f"{root}/measure_extract").where("quarantined = 'true'")
     assert _bag(aside.select(*batch.columns)) == _bag(batch.where(~keyed))
     # A restart over the same files appends nothing.
     again = sfiles.stream_landing(spark, srel.read_table_stream(spark, table_path(folder, "extract_files")), root)
