@@ -6,7 +6,8 @@ of the corpus, each place gets the smallest hash among the 128-byte strings insi
 its 400 bytes. Equal strings have equal smallest hashes, so places are compared
 only within the runs that share one. Runs with equal text are settled at once; the
 suffixes of the others are sorted by polynomial prefix hashes, and neighbours with
-equal hashes are compared byte by byte.
+equal hashes are compared byte by byte. A string with too many different
+surroundings for one task is dealt out instead, by a digest of every place.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ LENGTH = 400  # bytes of a string that counts as repeated
 GRAM = 128  # bytes of the hashed strings inside it
 STEP = 4_000_000  # bytes worked on at a time
 SORTED_BYTES = 1_000_000  # bytes whose suffixes are sorted together, on average
+LARGE_BUCKET = 8_000_000  # bytes around one shared string from which on no single task holds them
 
 BASE = 0x5851F42D4C957F2D  # odd, so that powers have inverses modulo 2**64
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -148,6 +150,34 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"bucket": group["bucket"], "digest": group["digest"], "spans": [spans_of(f) for f in found]})
 
 
+def find_apart(parts: DataFrame) -> DataFrame:
+    """bucket, digest and spans of ``parts``, as ``_compare`` finds them, with no task holding a whole bucket.
+
+    Every place is known by a 128-bit digest of its string. Occurrences are
+    partial counts, so a string in very many texts is no hot key.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                rows = batch.slice(start, 1000)
+                strings, owner, places = [], [], []
+                for k, part in enumerate(rows.column("part")):
+                    view = memoryview(part.as_buffer())
+                    count = len(view) - LENGTH + 1
+                    strings += [xxhash.xxh3_128_digest(view[i : i + LENGTH]) for i in range(count)]
+                    owner.append(np.full(count, k))
+                    places.append(np.arange(count))
+                out = rows.select(["bucket", "digest"]).take(pa.array(np.concatenate(owner), pa.int64()))
+                yield out.append_column("at", pa.array(np.concatenate(places), pa.int64())).append_column(
+                    "string", pa.array(strings, pa.binary())
+                )
+
+    places = settle(parts.select("bucket", "digest", "part").mapInArrow(run, "bucket bigint, digest binary, at bigint, string binary"), "places")
+    repeated = places.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
+    return places.join(repeated, "string").groupBy("bucket", "digest").agg(F.flatten(F.collect_list(F.array("at", "at"))).alias("spans"))
+
+
 def cut(text: bytes, spans: np.ndarray) -> tuple[bytes, int, int]:
     """What stays of a text, the bytes removed, and the number of removed runs; spans are first and last places."""
     edge = np.zeros(len(text) + 1, np.int32)
@@ -158,7 +188,7 @@ def cut(text: bytes, spans: np.ndarray) -> tuple[bytes, int, int]:
     return kept, len(text) - len(kept), len(spans_of(gone)) // 2
 
 
-def remove_repeated_text(docs: DataFrame) -> DataFrame:
+def remove_repeated_text(docs: DataFrame, large_bucket: int = LARGE_BUCKET) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans and ``kept``, the bytes that stay.
 
     Texts are judged as UTF-8 bytes, so what stays of a character may be no
@@ -175,21 +205,26 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
         ),
         "alike",
     )
-    mixed = alike.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts"), F.max("again").alias("again"))
-    unsettled = settle(alike.join(mixed.where("texts > 1 or again > 0").select("bucket"), "bucket"), "unsettled")
-    size = unsettled.agg(F.sum(F.col("one.last") - F.col("one.first") + LENGTH)).first()[0] or 0
+    length = F.col("one.last") - F.col("one.first") + LENGTH
+    mixed = alike.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("texts"), F.max("again").alias("met_again"), (F.sum(length) > large_bucket).alias("large")
+    )
+    unsettled = settle(alike.join(mixed.where("texts > 1 or met_again > 0").select("bucket", "large"), "bucket"), "unsettled")
+    size = unsettled.where(~F.col("large")).agg(F.sum(length)).first()[0] or 0
     wanted = (
         unsettled.groupBy(F.col("one.doc_id").alias("id"), F.col("one.text_key").alias("key"))
-        .agg(F.collect_list(F.struct("bucket", "digest", F.col("one.first"), F.col("one.last"))).alias("parts"))
+        .agg(F.collect_list(F.struct("bucket", "digest", "large", F.col("one.first"), F.col("one.last"))).alias("parts"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
     part = F.substring(F.col("text").cast("binary"), F.col("p.first").cast("int") + 1, (F.col("p.last") - F.col("p.first")).cast("int") + LENGTH)
-    parts = keyed.join(wanted, same).select("text", F.explode("parts").alias("p")).select("p.bucket", "p.digest", part.alias("part"))
+    parts = keyed.join(wanted, same).select("text", F.explode("parts").alias("p")).select("p.bucket", "p.digest", "p.large", part.alias("part"))
+    parts = settle(parts.dropDuplicates(["bucket", "digest"]), "parts")
     # Equal strings share a bucket, so any set of whole buckets can be sorted together.
     together = F.pmod("bucket", F.lit(size // SORTED_BYTES + 1)).alias("together")
-    compared = parts.dropDuplicates(["bucket", "digest"]).groupBy(together).applyInPandas(
+    compared = parts.where(~F.col("large")).drop("large").groupBy(together).applyInPandas(
         _compare, "bucket bigint, digest binary, spans array<bigint>"
     )
+    compared = compared.unionByName(find_apart(parts.where("large")))
     whole = alike.where("times > 1").select("bucket", "digest", F.lit(None).cast("array<bigint>").alias("spans"))
     some = compared.where(F.size("spans") > 0).join(alike.where("times = 1").select("bucket", "digest"), ["bucket", "digest"])
     verdicts = settle(whole.unionByName(some), "verdicts")
