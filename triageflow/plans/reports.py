@@ -143,27 +143,17 @@ def state_quantiles_approx(mart: DataFrame, measure: str = DEFAULT_RANK_MEASURE,
     )
 
 
-def distinct_facilities_approx(source: DataFrame, relative_sd: float = 0.01, exact_below: int = 200) -> DataFrame:
+def distinct_facilities_approx(source: DataFrame, lg_buckets: int = 14) -> DataFrame:
     """Per normalized state: estimated number of distinct facility ids.
 
-    A HyperLogLog sketch (fixed-size buffer per state, merged from partial
-    aggregates) estimates every state. States whose estimate is under
-    ``exact_below`` are counted exactly instead: their rows are semi-joined
-    to that short list of states and deduplicated per (state, facility), a
-    shuffle bounded by the small counts. Small counts are thus exact, and
-    large ones carry only the sketch's error.
+    One scan fills a sketch of at most 2**``lg_buckets`` buckets per state,
+    merged from partial aggregates. It stores small sets as they are, so
+    counts of some hundreds are exact and larger ones are within about 2%.
     """
     ed = filter_condition(source).where(F.col("facility_id").isNotNull())
-    keyed = ed.select(F.nullif(normalize_code("state"), F.lit("")).alias("state"), "facility_id")
-    estimates = keyed.groupBy("state").agg(F.approx_count_distinct("facility_id", relative_sd).alias("_est"))
-    small = estimates.where(F.col("_est") < exact_below).select(F.col("state").alias("_small_state"))
-    in_small = keyed.join(small, keyed["state"].eqNullSafe(small["_small_state"]), "left_semi")
-    pairs = in_small.select("state", "facility_id").distinct()
-    exact = pairs.groupBy("state").agg(F.count(F.lit(1)).alias("_exact"))
-    joined = estimates.join(exact, estimates["state"].eqNullSafe(exact["state"]), "left")
-    return joined.select(
-        estimates["state"], F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("estimated_facilities")
-    )
+    state = F.nullif(normalize_code("state"), F.lit("")).alias("state")
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("facility_id", F.lit(lg_buckets)))
+    return ed.groupBy(state).agg(estimate.cast("double").alias("estimated_facilities"))
 
 
 def measure_coverage(measures: DataFrame) -> DataFrame:
