@@ -75,7 +75,9 @@ def test_host_rules_measure_whole_texts_and_shrink_small_hosts(spark, docs):
     assert verdicts["new"]["rate_short"] < 1
 
 
-def test_suffix_tree_matches_brute_force_counts(docs):
+@pytest.mark.parametrize("held", [suffix_tree.HELD, 10])
+def test_suffix_tree_matches_brute_force_counts(docs, monkeypatch, held):
+    monkeypatch.setattr(suffix_tree, "HELD", held)
     counts = suffix_tree.corpus_counts(docs)
     rows = suffix_tree.score_documents(docs.select("doc_id", "text", "score"), counts, suffix_tree.learn(counts)).collect()
     tokens = [[*(t or "").encode().lower().split(), b"\n"] for _, t in texts_of(docs)]
@@ -138,7 +140,8 @@ def test_leaks_with_edited_words_are_found(spark, docs):
     assert decontaminate.find_leaks(every, items.limit(0)).count() == 0
 
 
-def test_repeated_text_matches_brute_force(docs):
+@pytest.mark.parametrize("large_bucket", [repeated_text.LARGE_BUCKET, 0])
+def test_repeated_text_matches_brute_force(docs, large_bucket):
     texts = texts_of(docs)
     seen = Counter((t or "").encode()[i : i + 400] for _, t in texts for i in range(len((t or "").encode()) - 399))
     expected = []
@@ -150,7 +153,7 @@ def test_repeated_text_matches_brute_force(docs):
                 gone[i : i + 400] = True
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
         expected.append((str(doc_id), int(gone.sum()), hashlib.sha256(kept).hexdigest()))
-    rows = repeated_text.remove_repeated_text(docs).select("doc_id", "n_removed", F.sha2("kept", 256).alias("h")).collect()
+    rows = repeated_text.remove_repeated_text(docs, large_bucket).select("doc_id", "n_removed", F.sha2("kept", 256).alias("h")).collect()
     assert sorted((str(r["doc_id"]), r["n_removed"], r["h"]) for r in rows) == sorted(expected)
 
 

@@ -33,6 +33,7 @@ END = b"\n"  # never part of a word
 COMMON_WORD = 1e-6  # a word with at least this share of all tokens is looked up in memory: at most a million words
 LANES = 4096
 STEP = 2_000_000  # symbols scored at a time
+HELD = 1_500_000  # distinct contexts, and a quarter as many words, that a task counts before it passes them on
 
 
 def read_words(text: pa.Scalar) -> list[bytes]:
@@ -58,24 +59,44 @@ def count_contexts(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(codes, return_counts=True)
 
 
+def add_counts(codes: np.ndarray, counts: np.ndarray, more: np.ndarray, more_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables of distinct contexts and their counts as one."""
+    both = np.concatenate([codes, more])
+    order = np.argsort(both, kind="stable")
+    both = both[order]
+    first = np.flatnonzero(np.append(True, both[1:] != both[:-1])[: len(both)])
+    summed = np.add.reduceat(np.concatenate([counts, more_counts])[order], first) if len(both) else counts
+    return both[first], summed
+
+
 def corpus_counts(training: DataFrame) -> DataFrame:
     """word or context, and how often it occurs: the only thing gathered from the corpus."""
 
+    def rows(known: Counter, codes: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        found = pa.RecordBatch.from_arrays(
+            [
+                pa.array([*known, *repeat(None, len(codes))], pa.binary()),
+                pa.array(np.concatenate([np.zeros(len(known), np.int64), codes.view(np.int64)])),
+                pa.array(np.concatenate([np.fromiter(known.values(), np.int64, len(known)), counts])),
+            ],
+            ["word", "context", "n"],
+        )
+        for start in range(0, found.num_rows, 100_000):
+            yield found.slice(start, 100_000)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        known, (codes, counts) = Counter(), none
         for batch in batches:
-            for start in range(0, batch.num_rows, 5000):
-                words = [read_words(t) for t in batch.column("text").slice(start, 5000)]
-                known = Counter(chain.from_iterable(words))
-                known[END] = len(words)
-                codes, counts = count_contexts(spell(words))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([*known, *repeat(None, len(codes))], pa.binary()),
-                        pa.array(np.concatenate([np.zeros(len(known), np.int64), codes.view(np.int64)])),
-                        pa.array(np.concatenate([np.fromiter(known.values(), np.int64, len(known)), counts])),
-                    ],
-                    ["word", "context", "n"],
-                )
+            for start in range(0, batch.num_rows, 1000):
+                words = [read_words(t) for t in batch.column("text").slice(start, 1000)]
+                known.update(chain.from_iterable(words))
+                known[END] += len(words)
+                codes, counts = add_counts(codes, counts, *count_contexts(spell(words)))
+                if len(codes) > HELD or len(known) > HELD // 4:
+                    yield from rows(known, codes, counts)
+                    known, (codes, counts) = Counter(), none
+        yield from rows(known, codes, counts)
 
     found = training.select("text").mapInArrow(run, "word binary, context bigint, n bigint")
     return settle(found.groupBy("word", "context").agg(F.sum("n").alias("n")), "corpus_counts")
