@@ -32,8 +32,18 @@ MIN_DIVERGENCE = 6.0  # nats by which a context must improve on its suffix, over
 END = b"\n"  # never part of a word
 COMMON_WORD = 1e-6  # a word with at least this share of all tokens is looked up in memory: at most a million words
 LANES = 4096
-STEP = 2_000_000  # symbols scored at a time
-HELD = 1_500_000  # distinct contexts, and a quarter as many words, that a task counts before it passes them on
+STEP = 1_000_000  # bytes of text worked on at a time; a longer text is worked on alone
+HELD = 1_000_000  # distinct contexts, and a quarter as many words, that a task counts before it passes them on
+
+
+def portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces of about STEP bytes of text, so that memory does not depend on how rows are batched."""
+    ends = np.cumsum([len(t.as_buffer()) if t.is_valid else 0 for t in batch.column("text")] or [0])
+    start = 0
+    while start < batch.num_rows:
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + STEP)))
+        yield batch.slice(start, stop - start)
+        start = stop
 
 
 def read_words(text: pa.Scalar) -> list[bytes]:
@@ -88,8 +98,8 @@ def corpus_counts(training: DataFrame) -> DataFrame:
         none = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         known, (codes, counts) = Counter(), none
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                words = [read_words(t) for t in batch.column("text").slice(start, 1000)]
+            for part in portions(batch):
+                words = [read_words(t) for t in part.column("text")]
                 known.update(chain.from_iterable(words))
                 known[END] += len(words)
                 codes, counts = add_counts(codes, counts, *count_contexts(spell(words)))
@@ -230,11 +240,7 @@ def score_documents(docs: DataFrame, counts: DataFrame, tree: SuffixTree) -> Dat
             loaded["known"] = dict(zip(found, range(len(found)))), np.log10(np.append(table.column("n").to_numpy(), 0) + 0.1)
         number, logs = loaded["known"]
         for batch in batches:
-            sizes = np.cumsum([len(t.as_buffer()) if t.is_valid else 0 for t in batch.column("text")] or [0])
-            start = 0
-            while start < batch.num_rows:
-                stop = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + STEP)))
-                part, start = batch.slice(start, stop - start), stop
+            for part in portions(batch):
                 texts = [read_words(t) for t in part.column("text")]
                 n_tokens = np.array([len(w) + 1 for w in texts])
                 flat = [w for words in texts for w in (*words, END)]
