@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from triageflow.operators.quality import ValidationError
 from triageflow.plans import ingest, jobs, queries
-from triageflow.sources.tables import care_measures
+from triageflow.sources import csv_text
+from triageflow.sources.tables import SOURCE_COLUMNS, SOURCE_HEADER_NAMES, care_measures
 
 
 def _bag(df):
@@ -61,3 +62,26 @@ def test_sink_and_layer_queries(spark, data_dir):
     assert _bag(jobs.scan_landing_csv(spark, folder)) == _bag(landing)
     facilities = queries.standardize_facilities(spark, folder)
     assert _bag(jobs.replace_typed_table(spark, folder)) == _bag(facilities)
+
+
+def test_source_csv_to_mart(spark, data_dir, tmp_path):
+    folder, path = os.path.join(data_dir, "sf0.001"), str(tmp_path / "source")
+    names = dict(zip(SOURCE_COLUMNS, SOURCE_HEADER_NAMES, strict=True))
+    shuffled = care_measures(spark, folder).select(*[F.col(c).alias(names[c]) for c in reversed(SOURCE_COLUMNS)])
+    csv_text.write_csv(shuffled.withColumn("Record Status", F.lit("Active")), path)
+    mart = jobs.refresh_from_csv(spark, path, str(tmp_path / "tower"))
+    assert _bag(mart) == _bag(queries.control_tower_mart(spark, folder))
+
+
+def test_source_csv_names_what_is_missing(spark, tmp_path):
+    with pytest.raises(Exception, match="nowhere"):
+        csv_text.read_source_csv(spark, str(tmp_path / "nowhere"))
+    csv_text.write_csv(spark.createDataFrame([("1", "x")], "`Facility ID` string, Condition string"), str(tmp_path / "short"))
+    with pytest.raises(ValueError, match="Facility Name"):
+        csv_text.read_source_csv(spark, str(tmp_path / "short"))
+
+
+def test_refresh_stopped_between_stages_ends_as_a_clean_run(spark, data_dir, tmp_path):
+    folder, root = os.path.join(data_dir, "sf0.001"), str(tmp_path / "tower")
+    jobs.ingest_job(spark, folder, f"{root}/raw")  # stopped after the first stage
+    assert _bag(jobs.refresh(spark, folder, root)) == _bag(queries.control_tower_mart(spark, folder))

@@ -192,8 +192,9 @@ def _null_failures(df: DataFrame, col: str) -> DataFrame:
 
 def _orphans(child: DataFrame, parent: DataFrame, child_cols: list[str], parent_cols: list[str]) -> DataFrame:
     keys = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, child_cols, strict=True)]).distinct()
-    missing = child.select(*child_cols).join(keys, child_cols, "left_anti")
-    return missing.agg(F.count(F.lit(1)).cast("long").alias("failures"))
+    # Rows are counted per key first: the join then sees each key once, however common it is.
+    missing = child.groupBy(*child_cols).agg(F.count(F.lit(1)).alias("_n")).join(keys, child_cols, "left_anti")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("failures"))
 
 
 def test_star_schema(star: Star) -> DataFrame:

@@ -56,7 +56,17 @@ def model_job(spark: SparkSession, curated_root: str, star_root: str) -> None:
 
 
 def refresh(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """End to end: landing, curated and star layers under ``root``.
+    """End to end from the folder's extract table; see :func:`refresh_from`."""
+    return refresh_from(spark, care_measures(spark, folder), root)
+
+
+def refresh_from_csv(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """End to end from source CSV files; see :func:`refresh_from`."""
+    return refresh_from(spark, csv_text.read_source_csv(spark, path), root)
+
+
+def refresh_from(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
+    """Landing, curated and star layers of a source extract, under ``root``.
 
     Every stage overwrites its own outputs and reads only what the previous
     stage wrote, and every gate runs before its stage writes, so a rerun
@@ -66,7 +76,7 @@ def refresh(spark: SparkSession, folder: str, root: str) -> DataFrame:
     raw_root = catalog.layer_path(root, "raw")
     curated_root = catalog.layer_path(root, "curated")
     star_root = f"{root}/star"
-    ingest_job(spark, folder, raw_root)
+    ingest.run_ingest(source, raw_root)
     standardize_job(spark, raw_root, curated_root)
     model_job(spark, curated_root, star_root)
     return spark.read.parquet(f"{star_root}/mart_ed_control_tower")

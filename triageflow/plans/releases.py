@@ -228,9 +228,9 @@ def referential_orphans(merged: DataFrame, dim_h: DataFrame, dim_m: DataFrame, d
     fact = merged.select(*GRAIN, date_key(F.col("end_date")).alias("date_key"))
 
     def orphans(name: str, keys: list[str], dim: DataFrame) -> DataFrame:
-        missing = fact.select(*keys).join(dim.select(*keys).distinct(), keys, "left_anti")
-        per_key = missing.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        return per_key.agg(
+        # Rows are counted per key first: the join then sees each key once, however common it is.
+        per_key = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        return per_key.join(dim.select(*keys).distinct(), keys, "left_anti").agg(
             F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("orphan_rows"),
             F.count(F.lit(1)).cast("long").alias("orphan_keys"),
         ).select(F.lit(name).alias("relationship"), "orphan_rows", "orphan_keys")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from triageflow.functions import MINUTE_MEASURES, blank_to_null, normalize_code
 from triageflow.operators.dedup import keep_latest
-from triageflow.operators.ranking import rank_desc
 from triageflow.plans.ingest import ED_CONDITION, filter_condition
 from triageflow.plans.star import DEFAULT_RANK_MEASURE, ED_MEASURES
 from triageflow.sources.tables import FACILITY_ATTRIBUTES, GRAIN
@@ -90,7 +89,9 @@ def state_comparison(mart: DataFrame, measure: str = DEFAULT_RANK_MEASURE) -> Da
             F.max(measure).cast("double").alias("max_minutes"),
         )
     )
-    return rank_desc(per_state, "median_minutes", out="state_order")
+    # One row per state: a window over them is small at any size.
+    order = F.rank().over(Window.orderBy(F.col("median_minutes").desc()))
+    return per_state.withColumn("state_order", order.cast("long"))
 
 
 def volume_mix(mart: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def national_median(mart: DataFrame, measure: str = DEFAULT_RANK_MEASURE) -> Dat
     )
 
 
-def _approx_median(column: str, accuracy: int) -> F.Column:
+def _approx_median(column: str | F.Column, accuracy: int = 10000) -> F.Column:
     # The smallest value reaching half the rows, and the next one: their mean
     # is the exact median whenever the sketch is exact, and within the
     # sketch's rank error otherwise.
@@ -239,7 +240,9 @@ def conflicting_facility_attributes(source: DataFrame) -> DataFrame:
     """Facilities whose attribute values disagree across their ED rows."""
     ed = filter_condition(source).select(*[blank_to_null(c).alias(c) for c in ["facility_id", *FACILITY_ATTRIBUTES]])
     ed = ed.where(F.col("facility_id").isNotNull())
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    # Distinct counts multiply their input rows, so equal rows are merged before.
+    ed = ed.groupBy("facility_id", *FACILITY_ATTRIBUTES).agg(F.count(F.lit(1)).alias("_n"))
+    aggs = [F.sum("_n").alias("rows")]
     for i, c in enumerate(FACILITY_ATTRIBUTES):
         distinct = F.count_distinct(c) + F.max(F.col(c).isNull()).cast("long")
         aggs.append(distinct.alias(f"_d{i}"))
@@ -327,8 +330,8 @@ def impute_ed_time(mart: DataFrame, target: str = DEFAULT_RANK_MEASURE) -> DataF
     """Fill a facility's missing ``target`` minutes from its other measures.
 
     For each predictor (all-patient, transfer and psychiatric ED times) a
-    ratio ``target / predictor`` is fitted as the median over facilities that
-    report both, per ED volume band (a band without such facilities uses the
+    ratio ``target / predictor`` is fitted as the (sketched) median over facilities
+    that report both, per ED volume band (a band without such facilities uses the
     national ratio). A facility without ``target`` gets its first available
     predictor times that ratio; with no predictor, the median ``target`` of
     its state, else the national median. Observed values are kept as they
@@ -341,11 +344,11 @@ def impute_ed_time(mart: DataFrame, target: str = DEFAULT_RANK_MEASURE) -> DataF
 
     # One aggregation per grouping: per volume band, per state, national.
     by_band = mart.groupBy(F.col("ed_volume").alias("_band")).agg(
-        *[F.median(ratio(p)).alias(f"_r_{p}") for p in IMPUTE_PREDICTORS]
+        *[_approx_median(ratio(p)).alias(f"_r_{p}") for p in IMPUTE_PREDICTORS]
     )
     by_state = mart.groupBy(F.col("state").alias("_state")).agg(F.median(target).alias("_state_med"))
     national = mart.agg(
-        *[F.median(ratio(p)).alias(f"_n_{p}") for p in IMPUTE_PREDICTORS], F.median(target).alias("_nat_med")
+        *[_approx_median(ratio(p)).alias(f"_n_{p}") for p in IMPUTE_PREDICTORS], F.median(target).alias("_nat_med")
     )
     rows = mart.select("facility_id", "state", "ed_volume", target, *IMPUTE_PREDICTORS)
     rows = rows.join(by_band, rows["ed_volume"].eqNullSafe(by_band["_band"]), "left").drop("_band")
