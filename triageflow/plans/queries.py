@@ -357,6 +357,12 @@ def state_period_trend(spark: SparkSession, folder: str) -> DataFrame:
     return reports.state_period_trend(cur.measures, cur.facilities)
 
 
+def state_rank_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Facilities whose in-state rank changed from one reporting period to the next."""
+    cur = _curated(spark, folder)
+    return reports.state_rank_stability(cur.measures, _star(spark, folder).dim_hospital)
+
+
 def footnote_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """How often each footnote code appears on curated rows."""
     return reports.footnote_frequency(_curated(spark, folder).measures)
@@ -408,6 +414,17 @@ def facility_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
     return releases.facility_attribute_history(measure_releases(spark, folder))
 
 
+def facility_attribute_conflicts_by_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Release rows whose facility attributes differ from the curated facility table."""
+    return releases.attribute_conflicts(measure_releases(spark, folder), _curated(spark, folder).facilities)
+
+
+def measure_release_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each release that the incremental loads set aside, by reason; writes those rows."""
+    set_aside = _written(_typed_releases(spark, folder).quarantined, "release_quarantine")
+    return releases.quarantine_report(measure_releases(spark, folder), set_aside)
+
+
 def check_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Merged fact keys with no matching dimension row."""
     s = _star(spark, folder)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from triageflow.functions import blank_to_null, fill_default, normalize_code, pad_zip, trim_spaces
 from triageflow.operators.dedup import keep_latest
 from triageflow.plans.ingest import ED_CONDITION
-from triageflow.plans.standardize import typed_measures
+from triageflow.plans.standardize import QUARANTINE_REASONS, typed_measures
 from triageflow.plans.star import date_key
 from triageflow.sources.tables import CURATED_MEASURE_COLUMNS, GRAIN, RELEASE_FEED_COLUMNS, SOURCE_COLUMNS
 
@@ -158,6 +158,52 @@ def _by_time(cols: list[str]) -> list[Column]:
     return [F.col(c) for c in cols]
 
 
+def release_attributes(releases: DataFrame, condition: str = ED_CONDITION) -> DataFrame:
+    """Feed columns and cleaned facility attributes of the condition's release rows, each sent row once."""
+    rows = releases.where(F.col("condition") == F.lit(condition)).select(
+        "change_seq",
+        "release_id",
+        "published_at",
+        blank_to_null("facility_id").alias("facility_id"),
+        trim_spaces(blank_to_null("facility_name")).alias("facility_name"),
+        blank_to_null("address").alias("address"),
+        blank_to_null("city_town").alias("city"),
+        normalize_code(blank_to_null("state")).alias("state"),
+        pad_zip(blank_to_null("zip_code")).alias("zip_code"),
+        fill_default(blank_to_null("county_parish")).alias("county"),
+        fill_default(blank_to_null("telephone_number")).alias("telephone_number"),
+    )
+    return rows.where(F.col("facility_id").isNotNull()).dropDuplicates(["change_seq"])
+
+
+def attribute_conflicts(releases: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Per release and facility: attribute values that differ from the curated facility table.
+
+    Equal rows are merged before the join, so a facility that fills a release
+    costs its distinct attribute tuples. Facilities unknown to the table give no row.
+    """
+    keys = ["release_id", "facility_id"]
+    variants = release_attributes(releases).groupBy(*keys, *HISTORY_ATTRIBUTES).agg(F.count(F.lit(1)).alias("_n"))
+    curated = facilities.select("facility_id", *[F.col(c).alias(f"_c_{c}") for c in HISTORY_ATTRIBUTES])
+    pairs = [
+        F.struct(F.lit(c).alias("attribute"), F.col(c).alias("release_value"), F.col(f"_c_{c}").alias("curated_value"))
+        for c in HISTORY_ATTRIBUTES
+    ]
+    compared = variants.join(curated, "facility_id").select(*keys, F.explode(F.array(*pairs)).alias("p"), "_n")
+    differs = compared.where(~F.col("p.release_value").eqNullSafe(F.col("p.curated_value"))).select(*keys, "p.*", "_n")
+    return differs.groupBy(*keys, "attribute", "release_value", "curated_value").agg(F.sum("_n").alias("rows"))
+
+
+def quarantine_report(releases: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Rows of each release that were set aside, by first reason; every release has all reasons."""
+    reasons = ["null_facility_id", "null_measure_id", *QUARANTINE_REASONS]
+    none = releases.select("release_id").distinct().select(
+        "release_id", F.explode(F.array(*map(F.lit, reasons))).alias("reason"), F.lit(0).cast("long").alias("n")
+    )
+    found = quarantined.dropDuplicates(["change_seq"]).select("release_id", "reason", F.lit(1).cast("long").alias("n"))
+    return none.unionByName(found).groupBy("release_id", "reason").agg(F.sum("n").alias("rows"))
+
+
 def facility_attribute_history(
     releases: DataFrame, condition: str = ED_CONDITION, chunk_seconds: int = 60
 ) -> DataFrame:
@@ -174,20 +220,8 @@ def facility_attribute_history(
     (one row per facility and non-empty slice). The same split finds each
     version's end. No window ever holds more than one slice of one facility.
     """
-    ed = releases.where(F.col("condition") == F.lit(condition)).select(
-        "change_seq",
-        "published_at",
-        blank_to_null("facility_id").alias("facility_id"),
-        trim_spaces(blank_to_null("facility_name")).alias("facility_name"),
-        blank_to_null("address").alias("address"),
-        blank_to_null("city_town").alias("city"),
-        normalize_code(blank_to_null("state")).alias("state"),
-        pad_zip(blank_to_null("zip_code")).alias("zip_code"),
-        fill_default(blank_to_null("county_parish")).alias("county"),
-        fill_default(blank_to_null("telephone_number")).alias("telephone_number"),
-    ).where(F.col("facility_id").isNotNull())
     slice_ = F.floor(F.unix_micros("published_at") / F.lit(chunk_seconds * 1_000_000)).cast("long")
-    rows = ed.dropDuplicates(["change_seq"]).withColumn("_slice", slice_).withColumn(
+    rows = release_attributes(releases, condition).withColumn("_slice", slice_).withColumn(
         "_t", F.struct(*[F.col(c) for c in HISTORY_ATTRIBUTES])
     )
     order = ["published_at", "change_seq"]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from triageflow.functions import MINUTE_MEASURES, blank_to_null, normalize_code
 from triageflow.operators.dedup import keep_latest
+from triageflow.operators.ranking import rank_desc
 from triageflow.plans.ingest import ED_CONDITION, filter_condition
 from triageflow.plans.star import DEFAULT_RANK_MEASURE, ED_MEASURES
 from triageflow.sources.tables import FACILITY_ATTRIBUTES, GRAIN
@@ -198,6 +199,25 @@ def state_period_trend(measures: DataFrame, dim_h: DataFrame, measure_id: str =
     )
 
 
+def state_rank_stability(measures: DataFrame, dim_h: DataFrame, measure_id: str = "OP_18b") -> DataFrame:
+    """Per state and period: facilities ranked in it and in the period before, and
+    how many of them changed rank or moved towards the longest time."""
+    period, before = ["start_date", "end_date"], ["previous_start_date", "previous_end_date"]
+    rows = measures.where((F.col("measure_id") == measure_id) & F.col("score_numeric").isNotNull())
+    rows = rows.select("facility_id", *period, "score_numeric").join(dim_h.select("facility_id", "state"), "facility_id", "left")
+    ranked = rank_desc(rows, "score_numeric", ["state", *period])
+    # One row per reporting period: a window over them is small at any size.
+    order = Window.orderBy("end_date", "start_date")
+    periods = rows.select(*period).distinct().select(*period, *[F.lag(c).over(order).alias(b) for c, b in zip(period, before, strict=True)])
+    earlier = ranked.select("facility_id", *[F.col(c).alias(b) for c, b in zip(period, before, strict=True)], F.col("rank").alias("previous_rank"))
+    both = ranked.join(periods, period).join(earlier, ["facility_id", *before])
+    return both.groupBy("state", *period, *before).agg(
+        F.count(F.lit(1)).alias("facilities"),
+        F.count_if(F.col("rank") != F.col("previous_rank")).alias("changed"),
+        F.count_if(F.col("rank") < F.col("previous_rank")).alias("worsened"),
+    )
+
+
 def footnote_frequency(measures: DataFrame) -> DataFrame:
     """Per footnote code: curated rows carrying it and distinct facilities."""
     codes = F.array_distinct(
@@ -316,6 +336,7 @@ __all__ = [
     "national_median_approx",
     "state_comparison",
     "state_period_trend",
+    "state_rank_stability",
     "state_quantiles_approx",
     "top_bottlenecks",
     "volume_mix",
