@@ -197,6 +197,31 @@ def test_lines_seen_before_are_deleted(spark, docs):
     assert odd.count() == docs.count() and odd.where("text is null").count() == 1
 
 
+def lines_left(spark, texts):
+    """What is left of each text, and what a comparison of all runs with all earlier ones leaves."""
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    split, expected = [t.split("\n") for t in texts], []
+    for doc, lines in enumerate(split):
+        gone = set()
+        for other in range(doc + 1):
+            for start in range(len(lines)):
+                for first in range(len(split[other]) if other < doc else start):
+                    size = 0
+                    while start + size < len(lines) and split[other][first + size : first + size + 1] == [lines[start + size]]:
+                        size += 1
+                    if sum(map(len, lines[start : start + size])) >= line_dedup.MIN_RUN:
+                        gone.update(range(start, start + size))
+        expected.append("\n".join(line for at, line in enumerate(lines) if at not in gone))
+    return [r["text"] for r in sorted(found, key=lambda r: r["doc_id"])], expected
+
+
+def test_long_runs_of_short_lines_are_deleted(spark):
+    words = [f"word{k:04}" for k in range(100)]
+    spaced = "\n\n".join(f"spaced line {k}" for k in range(20))
+    found, expected = lines_left(spark, ["\n".join(words), "\n".join(["new", *words, "end"]), spaced, "new\n" + spaced])
+    assert found == expected == ["\n".join(words), "new\nend", spaced, "new"]
+
+
 def test_network_learns_and_scores_odd_texts(spark, docs):
     good, bad = [prose(60).encode() for _ in range(120)], [prose(60).upper().encode() for _ in range(120)]
     net = byte_network.fit(good[:100] + bad[:100], np.repeat([1, 0], 100).astype(np.float32), epochs=6)

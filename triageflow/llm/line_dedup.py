@@ -1,10 +1,11 @@
 """Removal of lines that repeat an earlier run of lines.
 
-Line hashes are winnowed: the smallest hash of every window of neighbouring
-lines becomes a fingerprint, and a long line is a window of its own. Two texts
-that share a run thus share fingerprints inside it. Each fingerprint is joined
-to its first position in the corpus, the match is extended line by line in both
-directions, and the later run is deleted. All steps are DataFrame expressions.
+A run counts as repeated when it holds at least ``MIN_RUN`` characters and also
+stands earlier in the corpus. Such a run, however long and in however short lines,
+is covered by its shortest parts of that size: one begins at each line, one ends at
+each. Where such a part ends depends on its text alone, so equal runs have equal
+parts, and only the first place of each part must be known: no pairs are compared.
+All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -14,9 +15,7 @@ from pyspark.sql import functions as F
 
 from triageflow.llm.common import documents
 
-WINDOW = 3  # lines
-LONG_LINE = 60  # characters; such a line is a fingerprint by itself
-MIN_RUN = 60  # characters of the shortest run that is deleted
+MIN_RUN = 60  # characters of the shortest run that is deleted; line ends do not count
 
 
 def with_text_key(docs: DataFrame) -> DataFrame:
@@ -27,62 +26,65 @@ def with_text_key(docs: DataFrame) -> DataFrame:
     return docs.withColumn("text_key", F.xxhash64("text"))
 
 
-def fingerprints(keyed: DataFrame, window: int = WINDOW, long_line: int = LONG_LINE) -> DataFrame:
-    """One row per selected line, with the hashes and lengths of the lines next to it.
+def parts_from_lines(text: Column, places: Column, min_run: int, back: bool) -> Column:
+    """From each line that is not empty, the shortest part with ``min_run`` characters, or NULL near the end.
 
-    Short lines are common by chance, so a short fingerprint also covers the line after it.
+    ``places`` numbers those lines. ``previous`` is the number of the one before.
     """
-    sized = F.transform(F.split("text", "\n"), lambda s: F.struct(F.xxhash64(s).alias("h"), F.length(s).alias("n")))
-    rows = keyed.where(F.length("text") > 0).select("doc_id", "text_key", sized.alias("lines"))
+    long_line, short_lines = rf"[^\n]{{{min_run},}}+", rf"(?:[^\n]\n*+){{{min_run - 1}}}[^\n]++"
+    parts = F.regexp_extract_all(text, F.lit(rf"\G\n*+(?=({long_line}|{short_lines}))[^\n]++"), F.lit(1))
+    rows = F.arrays_zip(parts, places, F.concat(F.array(F.lit(-1)), places))
+    names = "array<struct<part: string, at: int, previous: int>>"
+    return F.transform(rows.cast(names), lambda row: row.withField("back", F.lit(back)))
 
-    def describe(line: Column, at: Column) -> Column:
-        before = F.slice("lines", F.greatest(at - window, F.lit(0)) + 1, F.least(at, F.lit(window)))
-        after = F.slice("lines", at + 2, F.lit(window))
-        return F.struct(at.alias("at"), line.alias("line"), F.reverse(before).alias("before"), after.alias("after"))
 
-    def selected(row: Column) -> Column:
-        chosen = row["line"]["n"] >= long_line
-        for left in range(window):  # the window that begins ``left`` lines earlier
-            others = F.concat(F.slice(row["before"], 1, left), F.slice(row["after"], 1, window - 1 - left))
-            chosen = chosen | ~F.exists(others, lambda other: other["h"] < row["line"]["h"])
-        return chosen
+def line_parts(keyed: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+    """One row per part: its hash, the line ``at`` which it begins or ends, and how many lines after that one to delete too.
 
-    found = rows.select("doc_id", "text_key", F.explode(F.filter(F.transform("lines", describe), selected)).alias("f"))
-    alone = F.when(F.col("f.line.n") < long_line, F.get("f.after", F.lit(0))["h"])
-    return found.select("doc_id", "text_key", "f.*", F.xxhash64("f.line.h", alone).alias("print"))
-
-
-def shared_length(one: Column, other: Column) -> Column:
-    """How many lines two lists have in common from their start."""
-    same = F.zip_with(one, other, lambda a, b: a["h"].eqNullSafe(b["h"]))
-    return F.coalesce(F.nullif(F.array_position(same, False), F.lit(0)) - 1, F.size(same)).cast("int")
+    A part may begin or end with empty lines. Only parts that begin with text need
+    to delete more than one line: those cover the lines with too little text on
+    either side to begin or end a part within the same run.
+    """
+    rows = keyed.where(F.length("text") > 0).select("doc_id", "text_key", F.split("text", "\n").alias("lines"))
+    filled = F.filter(F.transform("lines", lambda line, at: F.when(line != "", at)), lambda at: at.isNotNull())
+    # A long line is a part by itself, so its hash, written out to be as long as a part, can stand for it.
+    digits = max(min_run, 20)
+    short = F.transform(
+        "lines", lambda line: F.when(F.length(line) < min_run, line).otherwise(F.lpad(F.xxhash64(line).cast("string"), digits, "0"))
+    )
+    rows = rows.select(
+        "doc_id", "text_key", F.array_join(short, "\n").alias("text"), F.size("lines").alias("n"), filled.alias("filled")
+    )
+    from_end = F.transform(F.reverse("filled"), lambda at: F.col("n") - 1 - at)
+    ahead = parts_from_lines(F.col("text"), F.col("filled"), min_run, False)
+    back = parts_from_lines(F.reverse("text"), from_end, min_run, True)
+    found = rows.select("doc_id", "text_key", "n", F.explode_outer(F.concat(ahead, back)).alias("p")).where("p.part is not null")
+    more = F.length("p.part") - F.length(F.replace("p.part", F.lit("\n"), F.lit("")))
+    found = found.select(
+        "doc_id", "text_key", "n", "p.at", "p.back", F.xxhash64("p.part").alias("part"), more.alias("more"),
+        F.explode(F.sequence(F.lit(0), F.col("p.at") - F.col("p.previous") - 1)).alias("empty"),
+    )
+    at = F.col("at") - F.col("empty")
+    return found.where(~F.col("back") | (F.col("more") + F.col("empty") > 0)).select(
+        "doc_id",
+        "text_key",
+        F.xxhash64("part", "empty", "back").alias("part"),
+        F.when(F.col("back"), F.col("n") - 1 - at).otherwise(at).alias("at"),
+        F.when(F.col("back") | (F.col("empty") > 0), 0).otherwise(F.col("more")).alias("more"),
+    )
 
 
 def repeated_lines(keyed: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     """Per document, the positions of lines in runs that occur earlier in the corpus.
 
     Earlier means a smaller id, or a smaller position in the same document.
-    Every repeat is compared with the first occurrence only, never with all others.
+    Every part is compared with its first occurrence only, never with all others.
     """
-    prints = fingerprints(keyed)
+    parts = line_parts(keyed, min_run)
     place = F.struct("doc_id", "text_key", "at")
-    first = prints.groupBy("print").agg(
-        F.count(F.lit(1)).alias("times"), F.min(F.struct(place.alias("place"), "before", "after")).alias("first")
-    )
-    later = prints.join(first.where(F.col("times") > 1), "print").where(
-        F.struct("doc_id", "text_key", "at") != F.col("first.place")
-    )
-    left = shared_length(F.col("before"), F.col("first.before"))
-    right = shared_length(F.col("after"), F.col("first.after"))
-    runs = later.withColumns({"left": left, "right": right})
-    size = F.aggregate(
-        F.concat(F.slice("before", F.lit(1), F.col("left")), F.slice("after", F.lit(1), F.col("right"))),
-        F.col("line.n"),
-        lambda total, line: total + line["n"],
-    )
-    lines = runs.where(size >= min_run).select(
-        "doc_id", "text_key", F.explode(F.sequence(F.col("at") - F.col("left"), F.col("at") + F.col("right"))).alias("at")
-    )
+    first = parts.groupBy("part").agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("first"))
+    later = parts.join(first.where(F.col("times") > 1), "part").where(place != F.col("first"))
+    lines = later.select("doc_id", "text_key", F.explode(F.sequence(F.col("at"), F.col("at") + F.col("more"))).alias("at"))
     return lines.groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("repeated"))
 
 
