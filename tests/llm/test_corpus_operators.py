@@ -222,6 +222,15 @@ def test_long_runs_of_short_lines_are_deleted(spark):
     assert found == expected == ["\n".join(words), "new\nend", spaced, "new"]
 
 
+def test_runs_are_found_past_lines_that_stood_elsewhere_first(spark):
+    menu = ["Top", "Menu"]
+    passages = [[f"opening words of passage {k}", *menu, f"words in the middle of {k}", *menu, f"closing words of {k}"] for k in range(30)]
+    texts = ["\n".join(["first", *menu, "last"])]
+    texts += ["\n".join(p) for p in passages] + ["\n".join([f"new {k}", *p, "end"]) for k, p in enumerate(passages)]
+    found, expected = lines_left(spark, texts)
+    assert found == expected == texts[:31] + [f"new {k}\nend" for k in range(30)]
+
+
 def test_network_learns_and_scores_odd_texts(spark, docs):
     good, bad = [prose(60).encode() for _ in range(120)], [prose(60).upper().encode() for _ in range(120)]
     net = byte_network.fit(good[:100] + bad[:100], np.repeat([1, 0], 100).astype(np.float32), epochs=6)
