@@ -231,6 +231,13 @@ def test_runs_are_found_past_lines_that_stood_elsewhere_first(spark):
     assert found == expected == texts[:31] + [f"new {k}\nend" for k in range(30)]
 
 
+def test_runs_of_two_or_three_short_lines_are_deleted(spark):
+    runs = [[f"line {n} of run {k} ".ljust(35, "x") for n in range(2 + k % 2)] for k in range(30)]
+    texts = ["\n".join(["before", *r, "after"]) for r in runs] + ["\n".join([f"new {k}", *r, "end"]) for k, r in enumerate(runs)]
+    found, expected = lines_left(spark, texts)
+    assert found == expected == texts[:30] + [f"new {k}\nend" for k in range(30)]
+
+
 def test_network_learns_and_scores_odd_texts(spark, docs):
     good, bad = [prose(60).encode() for _ in range(120)], [prose(60).upper().encode() for _ in range(120)]
     net = byte_network.fit(good[:100] + bad[:100], np.repeat([1, 0], 100).astype(np.float32), epochs=6)
