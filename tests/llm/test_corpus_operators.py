@@ -140,6 +140,28 @@ def test_leaks_with_edited_words_are_found(spark, docs):
     assert decontaminate.find_leaks(every, items.limit(0)).count() == 0
 
 
+def test_items_with_a_fifth_of_their_words_edited_are_found(spark):
+    sizes = [3, 5, 6, 9, 10, 14, 15, 20, 25, 40, 41, 75, 120]
+    items, texts = [prose(n) for n in sizes], []
+    for item in items:
+        for kind in ("change", "lose", "add"):
+            words = item.split()
+            edits = len(words) // 5
+            for k in reversed(range(edits)):  # evenly spread, so that the least stays whole
+                at = (k + 1) * len(words) // (edits + 1) if kind != "add" else (2 * k + 1) * len(item.split()) // (2 * edits)
+                words[at : at + (kind != "add")] = [] if kind == "lose" else ["edited"]
+            texts.append(" ".join([prose(30), *words, prose(30)]))
+    found = decontaminate.find_leaks(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id int, text string"),
+    )
+    split = [[decontaminate.split_words(t.encode()) for t in some] for some in (items, texts)]
+    expected = {(d, i): decontaminate.edit_distance(item, text) for i, item in enumerate(split[0]) for d, text in enumerate(split[1])}
+    expected = {pair: n for pair, n in expected.items() if n <= len(split[0][pair[1]]) // 5}
+    assert {(r["doc_id"], r["item_id"]): r["edits"] for r in found.collect()} == expected
+    assert len(expected) >= len(texts)
+
+
 @pytest.mark.parametrize("large_bucket", [repeated_text.LARGE_BUCKET, 0])
 def test_repeated_text_matches_brute_force(docs, large_bucket):
     texts = texts_of(docs)

@@ -1,12 +1,12 @@
 """Documents that contain a benchmark item, also with words changed, added or lost.
 
-The CGK embedding walks through a window of words with random pauses, so that
-windows at a small edit distance become sequences at a small Hamming distance.
-Sampled places of these sequences are hash keys: windows that share a key with
-an item are compared with it word by word, by exact edit distance.
+At most a fifth of an item's words may be edited. An item cut into one piece more
+than that has at least one piece that no edit touches, so every text that contains
+the item holds one of its pieces word for word. Pieces are looked up by hash, and
+the text around a found piece is compared with the item by exact edit distance.
 
-Only windows that share enough word triples with the items are embedded. With at
-most a fifth of its words edited, an item always leaves that many intact.
+Places are looked up only where enough word triples of the items are near, as many as
+the edits must leave intact. For item lengths where none may be left, all places are.
 """
 
 from __future__ import annotations
@@ -28,9 +28,6 @@ from triageflow.llm.common import documents
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 MAX_EDITS = 0.2  # share of an item's words
 TRIPLE = 3
-WALKS = 4  # independent embeddings of a window
-SAMPLES = 6  # keys taken from each
-PLACES = 3  # sampled places behind a key
 BITS = 24  # the bitmaps sent to all tasks have 2**BITS bits, however many items there are
 
 _GOLD = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier that spreads bits
@@ -77,29 +74,22 @@ def shared_triples(size: int) -> tuple[int, int]:
     """For items of a window size: triples that survive the allowed edits, and words they may stretch over."""
     lengths = [n for n in range(size, size * 5 // 4 + 2) if size_of(n) == size]
     left = min(n - TRIPLE + 1 - TRIPLE * int(n * MAX_EDITS) for n in lengths)
-    return max(1, left), lengths[-1] + int(lengths[-1] * MAX_EDITS)
-
-
-def keys(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """Hash keys of the windows that begin at ``starts``: windows x (WALKS * SAMPLES)."""
-    padded = np.append(hashes, np.zeros(size + 1, np.uint64))
-    found = np.empty((len(starts), WALKS * SAMPLES), np.uint64)
-    steps = 2 * size
-    for walk in range(WALKS):
-        rng = np.random.default_rng([size, walk])
-        places = np.sort(rng.integers(0, steps, (SAMPLES, PLACES)), axis=1)
-        at, seen = np.zeros(len(starts), np.int64), {}
-        for step in range(int(places.max()) + 1):
-            word = np.where(at < size, padded[starts + np.minimum(at, size)], np.uint64(0))
-            if (places == step).any():
-                seen[step] = word
-            at += (mix(word, 1000 + walk * 8191 + step) & np.uint64(1)).astype(np.int64)
-        for k, some in enumerate(places):
-            key = np.full(len(starts), np.uint64(size * 4099 + walk * 64 + k))
-            for step in some:
-                key = mix(key + seen[int(step)], 5)
-            found[:, walk * SAMPLES + k] = key
-    return found
+    return max(0, left), lengths[-1] + int(lengths[-1] * MAX_EDITS)
+
+
+def piece_lengths(words: int) -> np.ndarray:
+    """Lengths of the pieces of an item, one piece more than edits are allowed."""
+    pieces = int(words * MAX_EDITS) + 1
+    return np.diff(np.arange(pieces + 1) * words // pieces)
+
+
+def keys(hashes: np.ndarray, starts: np.ndarray, size: int, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each start, another one for every window size."""
+    padded = np.append(hashes, np.zeros(length, np.uint64))
+    key = np.full(len(starts), np.uint64(size * 4099 + length))
+    for step in range(length):
+        key = mix(key + padded[starts + step], 5)
+    return key
 
 
 def bits_of(values: np.ndarray) -> np.ndarray:
@@ -119,8 +109,8 @@ def edit_distance(item: list[bytes], text: list[bytes]) -> int:
     return int(row.min())
 
 
-def embed_items(items: DataFrame) -> DataFrame:
-    """item_id, the item's words, window size, triple hashes and keys; items of under three words are left out."""
+def cut_items(items: DataFrame) -> DataFrame:
+    """item_id, the item's words, window size, triple hashes and the keys of its pieces; items of under three words are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,14 +119,16 @@ def embed_items(items: DataFrame) -> DataFrame:
                 if len(words) < TRIPLE:
                     continue
                 hashes = hash_words(words)
-                size = size_of(len(words))
+                size, lengths = size_of(len(words)), piece_lengths(len(words))
+                starts = np.cumsum(lengths) - lengths
+                found = np.concatenate([keys(hashes, starts[lengths == n], size, int(n)) for n in np.unique(lengths)])
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("item_id").slice(k, 1),
                         pa.array([b" ".join(words).decode(errors="replace")]),
                         pa.array([size], pa.int32()),
                         pa.array([triples(hashes).view(np.int64)], pa.list_(pa.int64())),
-                        pa.array([keys(hashes, np.zeros(1, np.int64), size)[0].view(np.int64)], pa.list_(pa.int64())),
+                        pa.array([np.unique(found).view(np.int64)], pa.list_(pa.int64())),
                     ],
                     ["item_id", "item", "size", "triples", "keys"],
                 )
@@ -146,10 +138,10 @@ def embed_items(items: DataFrame) -> DataFrame:
     return narrow.mapInArrow(run, f"item_id {id_type}, item string, size int, triples array<bigint>, keys array<bigint>")
 
 
-def bitmap(embedded: DataFrame, column: str) -> np.ndarray:
+def bitmap(cut: DataFrame, column: str) -> np.ndarray:
     """Which leading bits occur among the hashes: 2**BITS booleans, packed."""
     places = F.transform(column, lambda h: F.shiftrightunsigned(h, 64 - BITS))
-    marked = embedded.select(F.explode(places).alias("place")).distinct().toArrow().column("place").to_numpy()
+    marked = cut.select(F.explode(places).alias("place")).distinct().toArrow().column("place").to_numpy()
     packed = np.zeros(1 << BITS, bool)
     packed[marked] = True
     return np.packbits(packed)
@@ -160,11 +152,11 @@ def look_up(packed: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (packed[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1
 
 
-def candidate_windows(docs: DataFrame, embedded: DataFrame) -> DataFrame:
-    """Windows that may hold an item: doc_id, text_key, the words around, and the keys to look up."""
-    sizes = sorted(r["size"] for r in embedded.select("size").distinct().collect())
+def candidate_windows(docs: DataFrame, cut: DataFrame) -> DataFrame:
+    """Stretches of text that may hold an item: doc_id, text_key, the words around, and the keys to look up."""
+    sizes = sorted(r["size"] for r in cut.select("size").distinct().collect())
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast((np.array(sizes), bitmap(embedded, "triples"), bitmap(embedded, "keys")))
+    shared = context.broadcast((np.array(sizes), bitmap(cut, "triples"), bitmap(cut, "keys")))
 
     def windows(words: list[list[bytes]]) -> Iterator[tuple[int, str, np.ndarray]]:
         # All texts lie in one array, with more room between them than any window spans.
@@ -175,22 +167,30 @@ def candidate_windows(docs: DataFrame, embedded: DataFrame) -> DataFrame:
         begins = np.concatenate([[0], np.cumsum(counts + len(room))])[:-1]
         flat = np.concatenate([part for w in words for part in (hash_words(w), room)])
         total = np.concatenate([[0], np.cumsum(look_up(known_triples, triples(flat)), dtype=np.int64)])
+        inside = np.zeros(len(flat), bool)
+        for begin, count in zip(begins, counts):
+            inside[begin : begin + count] = True
         for size, (enough, reach) in spans.items():
-            starts = np.flatnonzero(total[reach:] - total[:-reach] >= enough)
-            owner = np.searchsorted(begins, starts, "right") - 1
-            starts = starts[starts - begins[owner] < counts[owner]]
-            for part in range(0, len(starts), 50_000):
-                some = starts[part : part + 50_000]
-                found = keys(flat, some, size)
+            # A place counts if some stretch that an item may fill covers it and has enough triples.
+            rich = np.concatenate([[0], np.cumsum(total[reach:] - total[:-reach] >= enough)])
+            upto = np.pad(rich, (reach, len(flat) + 1 - len(rich)), "edge")
+            places = np.flatnonzero(inside & (upto[reach + 1 :] > upto[1 : len(flat) + 1]))
+            words_of_size = [n for n in range(size, size * 5 // 4 + 2) if size_of(n) == size]
+            hits = []
+            for length in sorted({int(n) for whole in words_of_size for n in piece_lengths(whole)}):
+                found = keys(flat, places, size, length)
                 match = look_up(known_keys, found).astype(bool)
-                alike = np.flatnonzero(match.any(axis=1))
-                # Neighbouring windows hold the same item: they are compared with it once.
-                for near in np.split(alike, np.flatnonzero(np.diff(some[alike]) > size) + 1):
-                    if len(near):
-                        doc = int(np.searchsorted(begins, some[near[0]], "right")) - 1
-                        first, last = some[near[[0, -1]]] - begins[doc]
-                        around = words[doc][max(0, int(first) - size // 4) : int(last) + reach + 1]
-                        yield doc, b" ".join(around).decode(errors="replace"), np.unique(found[near][match[near]])
+                hits.append((places[match], found[match]))
+            at, found = (np.concatenate(column) for column in zip(*hits))
+            order = np.argsort(at, kind="stable")
+            at, found = at[order], found[order]
+            # Neighbouring pieces belong to the same item: the text around them is compared with it once.
+            for near in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > size) + 1):
+                if len(near):
+                    doc = int(np.searchsorted(begins, at[near[0]], "right")) - 1
+                    first, last = at[near[[0, -1]]] - begins[doc]
+                    around = words[doc][max(0, int(first) - reach) : int(last) + reach + 1]
+                    yield doc, b" ".join(around).decode(errors="replace"), np.unique(found[near])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,9 +222,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     and empty or NULL texts, never match. ``text_key`` is a hash of the text
     that tells documents with the same id apart.
     """
-    embedded = embed_items(items).cache()
-    index = embedded.select("item_id", "item", F.explode("keys").alias("key"))
-    windows = candidate_windows(docs, embedded)
+    cut = cut_items(items).cache()
+    index = cut.select("item_id", "item", F.explode("keys").alias("key"))
+    windows = candidate_windows(docs, cut)
     pairs = (
         windows.select("doc_id", "text_key", "around", F.explode("keys").alias("key"))
         .join(index, "key")
