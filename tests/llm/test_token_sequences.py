@@ -53,9 +53,9 @@ def test_sequences_are_views_of_the_file(spark, tmp_path, model):
     for row in files.where("n_tokens > 100").collect():
         file, before = ts.SequenceFile(row["file"]), pa.total_allocated_bytes()
         ids, mask = file[len(file) - 1]
-        assert len(ids) == len(mask) == 32 and not ids.flags.owndata and (ids[mask == 0] == 0).all()
+        assert len(ids) == len(mask) == 32 and not ids.flags.owndata and (ids[mask.true_count :] == 0).all()
         assert pa.total_allocated_bytes() - before < 4096
-        assert sum((file[i][1] > 0).sum() for i in range(len(file))) == row["n_tokens"] <= total
+        assert sum(file[i][1].true_count for i in range(len(file))) == row["n_tokens"] <= total
         with pytest.raises(IndexError):
             file[len(file)]
 

@@ -47,7 +47,7 @@ def plain_codes(vectors, parts, entries, rounds):
         chosen, distance = plain_nearest(rows, book)
         codes.append(chosen)
         errors = [a + b for a, b in zip(errors, distance)]
-    return [bytes(c) for c in zip(*codes)], errors
+    return [bytes(c) for c in zip(*codes)], [min(e, (1 << 63) - 1) for e in errors]
 
 
 @pytest.mark.parametrize("scale", [1, 1e6])  # the larger numbers need more than 64 bits

@@ -2,10 +2,10 @@
 
 Documents follow each other in ascending order of their ids, each closed by an end
 id, and the run of tokens is cut into sequences of one length. A file holds record
-batches of fixed-size lists: ``ids``, and ``mask`` with 1 for a token, 2 for one that
-ends a document, and 0 for the padding of the file's last sequence. ``ended`` names the
-documents that end in a sequence. A reader maps the file into memory and sees any
-sequence without copying it.
+batches of fixed-size lists: ``ids``, in two bytes each if the vocabulary allows, and
+``mask``, one bit each, which is false for the padding of the file's last sequence.
+``ended`` names the documents that end in a sequence, and ``ends`` their last tokens'
+places in it. A reader maps the file into memory and sees any sequence without copying it.
 """
 
 from __future__ import annotations
@@ -31,38 +31,47 @@ from triageflow.session import workspace
 LENGTH = 2048  # tokens of a sequence
 ROWS = 128  # sequences of a record batch
 FILE_TOKENS = 1 << 26  # a file is closed after the document that reaches this
-MEMORY = 300_000  # encoded words kept by a task
+MEMORY = 800_000  # encoded words kept by a worker process
 STRETCH = 1_000_000  # characters of a very long text encoded at a time
-TOKEN, LAST = 1, 2
+SPACE = re.compile("[ \n]")
+CLOSING = ".,;:!?"
 
 
 class WordEncoder:
-    """Ids of whole texts by a tokenizer that never joins characters across white space.
+    """Ids of whole texts by a tokenizer that never joins characters across spaces, or a letter with a full stop.
 
-    Such a tokenizer gives each stretch between spaces the same ids wherever it
-    stands, so every distinct stretch is encoded once and then remembered.
+    Such a tokenizer gives each stretch between these places the same ids wherever it
+    stands, so a stretch is encoded once and then remembered. The first ones stay in
+    memory: common words come early.
     """
 
     def __init__(self, tokenizer: str) -> None:
         self.tool = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, list[int]] = {"": []}
+        self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, text: str) -> Iterator[np.ndarray]:
-        """The ids in order, one array for each stretch of the text."""
+        """The ids in order, one array for each million characters or so."""
         start = 0
         while start < len(text):
-            space = re.compile("[ \n]").search(text, start + STRETCH)
+            space = SPACE.search(text, start + STRETCH)
             stop = space.start() if space else len(text)
-            words = re.split("[ \n]", text[start:stop])
-            fresh = list({w for w in words if w not in self.known})
-            if len(self.known) + len(fresh) > MEMORY:
-                self.known = {"": []}
-                fresh = list(set(words) - {""})
-            for word, found in zip(fresh, self.tool.encode_batch_fast(fresh, add_special_tokens=False)):
-                self.known[word] = found.ids
-            yield np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.uint32)
+            words = text[start:stop].replace("\n", " ").split(" ")
+            fresh = self.learn(set(words).difference(self.known))
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
+            if len(self.known) > MEMORY:
+                for word in fresh:
+                    del self.known[word]
             start = stop
 
+    def learn(self, words: set[str]) -> set[str]:
+        """Encode and remember new words; a closing mark is encoded apart from its word."""
+        closed = {w for w in words if w[-1] in CLOSING and w[-2:-1].isalpha()}
+        plain = ((words - closed) | {w[:-1] for w in closed} | {w[-1] for w in closed}).difference(self.known)
+        found = self.tool.encode_batch_fast(list(plain), add_special_tokens=False)
+        self.known.update((word, np.array(ids.ids, np.uint32).tobytes()) for word, ids in zip(plain, found))
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in closed)
+        return plain | closed
+
 
 @lru_cache(maxsize=2)
 def encoder(tokenizer: str) -> WordEncoder:
@@ -74,11 +83,12 @@ def encoder(tokenizer: str) -> WordEncoder:
 class SequenceWriter:
     """Writes one file, a batch of full sequences at a time."""
 
-    def __init__(self, sink: pa.NativeFile, id_type: pa.DataType, length: int) -> None:
+    def __init__(self, sink: pa.NativeFile, id_type: pa.DataType, length: int, token_type: pa.DataType) -> None:
+        self.kind = token_type.to_pandas_dtype()
         self.length, self.held, self.size, self.total = length, [], 0, 0
         self.ends: list[int] = []  # where documents end, from the first held token on
         self.ended: list = []
-        self.schema = pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length)), ("ended", pa.list_(id_type))])
+        self.schema = pa.schema([("ids", pa.list_(token_type, length)), ("mask", pa.list_(pa.bool_(), length)), ("ended", pa.list_(id_type)), ("ends", pa.list_(pa.int32()))])
         self.out = pa.ipc.new_file(sink, self.schema)
 
     def add(self, ids: np.ndarray) -> None:
@@ -96,15 +106,15 @@ class SequenceWriter:
 
     def flush(self, rows: int) -> None:
         flat, size = np.concatenate(self.held), rows * self.length
-        ids, mask = np.zeros(size, np.uint32), np.zeros(size, np.uint8)
-        ids[: len(flat)], mask[: len(flat)] = flat[:size], TOKEN
-        closed = np.searchsorted(self.ends, size)
-        ends = np.array(self.ends[:closed], np.int64)
-        mask[ends] = LAST
-        offsets = np.searchsorted(ends, np.arange(rows + 1) * self.length)
-        names = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(self.ended[:closed], self.schema.field("ended").type.value_type))
-        lists = [pa.FixedSizeListArray.from_arrays(pa.array(a), self.length) for a in (ids, mask)]
-        self.out.write_batch(pa.RecordBatch.from_arrays([*lists, names], schema=self.schema))
+        ids = np.zeros(size, self.kind)
+        ids[: len(flat)] = flat[:size]
+        lists = [pa.FixedSizeListArray.from_arrays(pa.array(a), self.length) for a in (ids, np.arange(size) < len(flat))]
+        closed = int(np.searchsorted(self.ends, size))
+        ends = np.array(self.ends[:closed], np.int32)
+        offsets = pa.array(np.searchsorted(ends, np.arange(rows + 1) * self.length), pa.int32())
+        names = pa.array(self.ended[:closed], self.schema.field("ended").type.value_type)
+        lists += [pa.ListArray.from_arrays(offsets, a) for a in (names, pa.array(ends % self.length))]
+        self.out.write_batch(pa.RecordBatch.from_arrays(lists, schema=self.schema))
         self.held, self.size = [flat[size:]], max(len(flat) - size, 0)
         self.ends, self.ended = [e - size for e in self.ends[closed:]], self.ended[closed:]
 
@@ -126,24 +136,25 @@ class SequenceFile:
         batches = self.reader.num_record_batches
         return (batches - 1) * ROWS + self.reader.get_batch(batches - 1).num_rows if batches else 0
 
-    def __getitem__(self, at: int) -> tuple[np.ndarray, np.ndarray]:
+    def __getitem__(self, at: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """Ids and mask of one sequence."""
         if not 0 <= at < len(self):
             raise IndexError(at)
         row = self.reader.get_batch(at // ROWS).slice(at % ROWS, 1)
-        return row.column("ids").flatten().to_numpy(), row.column("mask").flatten().to_numpy()
+        return row.column("ids").flatten().to_numpy(), row.column("mask").flatten()
 
     def documents(self) -> Iterator[tuple[list, list[bytes]]]:
         """For each batch the documents that end in it, and their ids as little-endian 32-bit numbers."""
         rest: list[bytes] = []
         for k in range(self.reader.num_record_batches):
             batch = self.reader.get_batch(k)
-            ids, mask = (batch.column(c).flatten().to_numpy() for c in ("ids", "mask"))
-            cuts = [0, *(np.flatnonzero(mask == LAST) + 1).tolist()]
+            ids = batch.column("ids").flatten().to_numpy()[: batch.column("mask").flatten().true_count]
+            row = np.repeat(np.arange(batch.num_rows), batch.column("ends").value_lengths().to_numpy())
+            cuts = [0, *(row * batch.schema.field("ids").type.list_size + batch.column("ends").flatten().to_numpy() + 1).tolist()]
             found = [ids[a:b].astype("<u4").tobytes() for a, b in zip(cuts, cuts[1:])]
             if found:
                 found[0], rest = b"".join([*rest, found[0]]), []
-            rest.append(ids[cuts[-1] :][mask[cuts[-1] :] > 0].astype("<u4").tobytes())
+            rest.append(ids[cuts[-1] :].astype("<u4").tobytes())
             yield batch.column("ended").flatten().to_pylist(), found
 
 
@@ -155,6 +166,8 @@ def write_sequences(docs: DataFrame, tokenizer: str, end: int, folder: str, leng
     stay in the order they are read. A task that is run again writes new files, and
     only those of the finished run are in the result. No document crosses files.
     """
+    largest = max(Tokenizer.from_str(tokenizer).get_vocab_size() - 1, end)
+    token_type = pa.uint16() if largest < 1 << 16 else pa.uint32()
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.monotonically_increasing_id().alias("row"))
     ordered = rows.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")
@@ -169,7 +182,7 @@ def write_sequences(docs: DataFrame, tokenizer: str, end: int, folder: str, leng
                 if writer is None:
                     names.append(f"tokens-{task.partitionId():06d}-{len(names):05d}-{task.taskAttemptId()}.arrow")
                     sink = store.open_output_stream(f"{base}/{names[-1]}")
-                    writer = SequenceWriter(sink, batch.schema.field("doc_id").type, length)
+                    writer = SequenceWriter(sink, batch.schema.field("doc_id").type, length, token_type)
                 for ids in coder.encode(text.as_py() or ""):
                     writer.add(ids)
                 writer.end(doc_id, end)
