@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from triageflow.plans import incremental, queries, releases, standardize
 from triageflow.sources.tables import care_measures, measure_releases
+from triageflow.sources.versions import TableStore
 from triageflow.streaming import releases as streaming
 
 
@@ -24,20 +26,62 @@ def test_monitors_count_every_row_of_a_feed_in_several_files(spark, data_dir, tm
 
 
 def test_release_rewrites_only_its_periods_and_repeats_without_change(spark, data_dir, tmp_path):
-    folder, table = os.path.join(data_dir, "sf0.001"), str(tmp_path / "table")
-    base = standardize.curated_from_source(care_measures(spark, folder)).measures
+    folder, store = os.path.join(data_dir, "sf0.001"), TableStore(spark, str(tmp_path / "store"))
     typed = releases.type_releases(measure_releases(spark, folder))
     one_period = releases.TypedReleases(typed.valid.where("end_date = '2025-12-31'"), typed.quarantined)
-    incremental.ensure_table(spark, base, table)
-    before = set(spark.read.parquet(table).inputFiles())
-    incremental.apply_releases(spark, table, one_period, str(tmp_path / "quarantine"))
-    merged = spark.read.parquet(table)
-    new = set(merged.inputFiles()) - before
-    assert before <= set(merged.inputFiles()) and new and all("end_date=2025-12-31" in f for f in new)
-    rows = sorted(map(str, merged.collect()))
-    incremental.apply_releases(spark, table, one_period, str(tmp_path / "quarantine"))
-    assert sorted(map(str, spark.read.parquet(table).collect())) == rows
-    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == typed.quarantined.count()
+    incremental.ensure_table(store, standardize.curated_from_source(care_measures(spark, folder)).measures)
+    before = store.current(incremental.MEASURES).pieces
+    incremental.apply_releases(store, one_period)
+    after = store.current(incremental.MEASURES).pieces
+    assert [p for p in after if after[p] != before.get(p)] == ["piece=2025-01-01_2025-12-31"]
+    rows = sorted(map(str, store.read(incremental.MEASURES).collect()))
+    incremental.apply_releases(store, one_period)
+    assert sorted(map(str, store.read(incremental.MEASURES).collect())) == rows
+    assert store.read(incremental.QUARANTINE).count() == typed.quarantined.select("change_seq").distinct().count()
+
+
+class Stopped(Exception):
+    """Stands for the loss of the job."""
+
+
+@pytest.mark.parametrize("step", ["stage", "commit"])
+def test_stopped_loads_leave_the_old_table_and_can_be_repeated(spark, data_dir, tmp_path, monkeypatch, step):
+    folder = os.path.join(data_dir, "sf0.001")
+    base = standardize.curated_from_source(care_measures(spark, folder)).measures
+    typed = releases.type_releases(measure_releases(spark, folder))
+    whole = TableStore(spark, str(tmp_path / "whole"))
+    incremental.ensure_table(whole, base)
+    old = sorted(map(str, whole.read(incremental.MEASURES).collect()))
+    incremental.apply_releases(whole, typed)
+    new = sorted(map(str, whole.read(incremental.MEASURES).collect()))
+
+    work = getattr(TableStore, step)
+
+    def stop(self, *args):
+        if step == "stage":
+            work(self, *args)  # the rows are written, but nothing after that
+        raise Stopped
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    for load in (lambda: incremental.ensure_table(store, base), lambda: incremental.apply_releases(store, typed)):
+        monkeypatch.setattr(TableStore, step, stop)
+        with pytest.raises(Stopped):
+            load()
+        monkeypatch.setattr(TableStore, step, work)
+        if store.version():
+            assert sorted(map(str, store.read(incremental.MEASURES).collect())) == old
+        load()
+    assert sorted(map(str, store.read(incremental.MEASURES).collect())) == new
+
+
+def test_tables_of_one_commit_change_together(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    with pytest.raises(KeyError, match="missing"):
+        store.read("missing")
+    one, two = spark.range(1), spark.range(2)
+    store.commit({"a": store.stage("a", one), "b": store.stage("b", one, ["id"])})
+    store.commit({"a": store.stage("a", two), "b": store.stage("b", two.limit(0), ["id"])})
+    assert (store.read("a").count(), store.read("b").count(), store.version()) == (2, 0, 2)
 
 
 def test_all_conditions_account_for_every_kept_grain(spark, data_dir):

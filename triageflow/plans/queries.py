@@ -16,6 +16,7 @@ from triageflow.operators.dedup import keep_smallest
 from triageflow.plans import checks, incremental, ingest, releases, reports, standardize, star
 from triageflow.session import workspace
 from triageflow.sources.tables import CURATED_MEASURE_COLUMNS, SOURCE_COLUMNS, care_measures, measure_releases
+from triageflow.sources.versions import TableStore
 
 
 def _curated(spark: SparkSession, folder: str) -> standardize.Curated:
@@ -382,11 +383,10 @@ def _typed_releases(spark: SparkSession, folder: str) -> releases.TypedReleases:
 
 
 def _loaded_releases(spark: SparkSession, folder: str, replace: bool) -> DataFrame:
-    root = workspace(spark, "releases")
-    table = f"{root}/ed_throughput_standardized"
-    incremental.ensure_table(spark, _curated(spark, folder).measures, table)
-    incremental.apply_releases(spark, table, _typed_releases(spark, folder), f"{root}/quarantine", replace)
-    return spark.read.parquet(table)
+    store = TableStore(spark, workspace(spark, "releases"))
+    incremental.ensure_table(store, _curated(spark, folder).measures)
+    incremental.apply_releases(store, _typed_releases(spark, folder), replace)
+    return store.read(incremental.MEASURES)
 
 
 def merge_measure_releases(spark: SparkSession, folder: str) -> DataFrame:
