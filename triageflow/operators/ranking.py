@@ -54,15 +54,10 @@ def order_bucket(value: Column, sub_buckets: int = 64) -> Column:
     )
 
 
-def value_ranks(
-    df: DataFrame,
-    value: str,
-    partition: Sequence[str] = (),
-    out: str = "rank",
-    sub_buckets: int = 64,
-    weight: str | None = None,
+def value_positions(
+    df: DataFrame, value: str, partition: Sequence[str] = (), sub_buckets: int = 64, weight: str | None = None
 ) -> DataFrame:
-    """One row per distinct (partition, value) with its descending rank.
+    """One row per distinct (partition, value): ``n`` rows with it, ``above`` rows with a larger one, ``total`` rows.
 
     ``weight`` names a column of row counts when ``df`` is already a
     histogram; otherwise each row counts once.
@@ -80,6 +75,7 @@ def value_ranks(
         hist.groupBy(*keys, "_b")
         .agg(F.sum("_n").alias("_bn"))
         .withColumn("_above_b", F.coalesce(F.sum("_bn").over(above_all), F.lit(0)))
+        .withColumn("_total", F.sum("_bn").over(Window.partitionBy(*keys)))
         .drop("_bn")
     )
     above_in = (
@@ -90,10 +86,40 @@ def value_ranks(
     return inner.join(totals, cond, "inner").select(
         *[inner[k] for k in keys],
         inner[value],
-        (F.lit(1) + totals["_above_b"] + inner["_above_v"]).cast("long").alias(out),
+        inner["_n"].alias("n"),
+        (totals["_above_b"] + inner["_above_v"]).cast("long").alias("above"),
+        totals["_total"].alias("total"),
     )
 
 
+def value_ranks(
+    df: DataFrame,
+    value: str,
+    partition: Sequence[str] = (),
+    out: str = "rank",
+    sub_buckets: int = 64,
+    weight: str | None = None,
+) -> DataFrame:
+    """One row per distinct (partition, value) with its descending rank; see :func:`value_positions`."""
+    found = value_positions(df, value, partition, sub_buckets, weight)
+    return found.select(*partition, value, (F.col("above") + 1).alias(out))
+
+
+def grouped_medians(
+    df: DataFrame, value: str, partition: Sequence[str] = (), out: str = "median", sub_buckets: int = 64, weight: str | None = None
+) -> DataFrame:
+    """The exact median of each group: the middle value, or the mean of the two middle ones.
+
+    The middle is found by its position in the histogram of distinct values, so no task
+    ever holds a whole group, however large it is. NULL values don't count, and a
+    group without any other has no row.
+    """
+    at = value_positions(df, value, partition, sub_buckets, weight)
+    low, high = F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1
+    middle = at.where((F.col("above") < high) & (F.col("above") + F.col("n") >= low))
+    return middle.groupBy(*partition).agg(((F.min(value) + F.max(value)) / 2).cast("double").alias(out))
+
+
 def rank_desc(
     df: DataFrame,
     value: str,
@@ -114,6 +140,18 @@ def rank_desc(
     return joined.select(*[df[c] for c in df.columns], r[out])
 
 
+def value_counts(df: DataFrame, value: str, group: str) -> DataFrame:
+    """The histogram that ranks come from: ``group, value, n`` for every value that is not NULL."""
+    return df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("n"))
+
+
+def changed_counts(counts: DataFrame, gone: DataFrame, come: DataFrame, value: str, group: str) -> DataFrame:
+    """The histogram after some rows have gone and others have come, without a look at the rest."""
+    less = value_counts(gone, value, group).withColumn("n", -F.col("n"))
+    every = counts.unionByName(less).unionByName(value_counts(come, value, group))
+    return every.groupBy(group, value).agg(F.sum("n").alias("n")).where("n > 0")
+
+
 def rank_overall_and_within(
     df: DataFrame,
     value: str,
@@ -121,15 +159,17 @@ def rank_overall_and_within(
     overall_out: str,
     within_out: str,
     sub_buckets: int = 64,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add an overall rank and a rank within ``group`` in one pass.
 
     Both come from one ``(group, value)`` histogram of ``df``, and a single
-    join brings them back, instead of two histograms and two joins.
+    join brings them back, instead of two histograms and two joins. ``counts``
+    gives the histogram if it is known already.
     """
-    hist = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    within = value_ranks(hist, value, [group], within_out, sub_buckets, weight="_cnt")
-    overall = value_ranks(hist, value, [], overall_out, sub_buckets, weight="_cnt")
+    hist = value_counts(df, value, group) if counts is None else counts
+    within = value_ranks(hist, value, [group], within_out, sub_buckets, weight="n")
+    overall = value_ranks(hist, value, [], overall_out, sub_buckets, weight="n")
     both = within.join(overall, value).select(
         F.col(group).alias("_rk_group"), F.col(value).alias("_rk_value"), overall_out, within_out
     )

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triageflow.plans import ingest, load, standardize, star
+from triageflow.plans import ingest, load, model, reports, scorecard, standardize, star
 from triageflow.session import checkpoint_root, ensure_checkpoint_dir, workspace
 from triageflow.sources import catalog, csv_text
 from triageflow.sources.tables import (
@@ -24,8 +24,10 @@ from triageflow.sources.tables import (
     MEASURE_COLUMNS,
     care_measures,
     extract_files,
+    measure_releases,
     table_path,
 )
+from triageflow.sources.versions import TableStore
 
 
 def _run_root(spark: SparkSession, purpose: str) -> str:
@@ -116,6 +118,39 @@ def refresh_control_tower(spark: SparkSession, folder: str) -> DataFrame:
     return refresh(spark, folder, _run_root(spark, "refresh"))
 
 
+def updated_store(spark: SparkSession, folder: str, root: str | None = None) -> TableStore:
+    """The model of the folder's extract with all its releases applied, in the store under ``root``."""
+    store = TableStore(spark, root or _run_root(spark, "model_store"))
+    model.build_model(store, standardize.curated_from_source(care_measures(spark, folder)))
+    model.update_model(store, measure_releases(spark, folder))
+    return store
+
+
+def update_control_tower(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Bring the whole model up to date with later releases; return the mart.
+
+    With a ``root`` of its own, a job that stopped goes on from the last finished step.
+    """
+    return updated_store(spark, folder, root).read(model.MART)
+
+
+def mart_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per mart column, what the releases add, remove and change."""
+    store = TableStore(spark, _run_root(spark, "model_store"))
+    model.build_model(store, standardize.curated_from_source(care_measures(spark, folder)))
+    before = store.read(model.MART)
+    model.update_model(store, measure_releases(spark, folder))
+    return reports.mart_changes(before, store.read(model.MART))
+
+
+def facility_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the model of three conditions; return each facility's latest scores beside the medians."""
+    store, source = TableStore(spark, _run_root(spark, "quality_store")), care_measures(spark, folder)
+    measures, _ = standardize.curate_all_conditions(source)
+    scorecard.write_quality_model(store, measures, standardize.curated_from_source(source).facilities)
+    return scorecard.facility_scorecard(store.read("fct_quality_measures"), store.read("dim_hospital"))
+
+
 def scan_landing_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the landing extracts as headed CSV and read both back as text."""
     root = _run_root(spark, "landing_csv")

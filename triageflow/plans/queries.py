@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from triageflow import functions as fx
 from triageflow.operators.dedup import keep_smallest
-from triageflow.plans import checks, incremental, ingest, releases, reports, standardize, star
+from triageflow.plans import checks, history, incremental, ingest, releases, reports, standardize, star
 from triageflow.session import workspace
 from triageflow.sources.tables import CURATED_MEASURE_COLUMNS, SOURCE_COLUMNS, care_measures, measure_releases
 from triageflow.sources.versions import TableStore
@@ -404,6 +404,11 @@ def replace_release_periods(spark: SparkSession, folder: str) -> DataFrame:
     return _loaded_releases(spark, folder, replace=True).select(*CURATED_MEASURE_COLUMNS, "release_id")
 
 
+def kpi_history_by_release(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's headline figures for the base extract and after each release."""
+    return history.kpi_history(_curated(spark, folder).measures, _typed_releases(spark, folder).valid, measure_releases(spark, folder))
+
+
 def release_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per release: grains new, changed or the same against the base."""
     return releases.release_changes(_curated(spark, folder).measures, _typed_releases(spark, folder).valid)

@@ -75,11 +75,12 @@ cur_h AS (
   FROM land_fac)
 """
 
-_MART_CTE = _CURATED_CTE + """,
+# From curated measures and facilities to the mart.
+_MART_STEPS = """,
 latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY facility_id, measure_id ORDER BY end_date DESC, start_date DESC) AS rn
-    FROM cur_m) WHERE rn = 1),
+    FROM MEASURE_ROWS) WHERE rn = 1),
 piv AS (
   SELECT facility_id,
     max(CASE WHEN measure_id = 'EDV' THEN score_raw END) AS ed_volume,
@@ -92,7 +93,7 @@ piv AS (
   FROM latest GROUP BY facility_id),
 wide AS (SELECT h.*, p.ed_volume, p.op_18a_minutes, p.op_18b_minutes, p.op_18c_minutes, p.op_18d_minutes,
                 p.op_22_pct, p.op_23_pct
-         FROM cur_h h LEFT JOIN piv p USING (facility_id)),
+         FROM FACILITY_ROWS h LEFT JOIN piv p USING (facility_id)),
 mart AS (
   SELECT w.*,
     CASE WHEN op_18b_minutes IS NOT NULL THEN
@@ -103,6 +104,8 @@ mart AS (
   FROM wide w)
 """
 
+_MART_CTE = _CURATED_CTE + _MART_STEPS.replace("MEASURE_ROWS", "cur_m").replace("FACILITY_ROWS", "cur_h")
+
 
 def _with(cte: str, body: str) -> str:
     return f"WITH {cte.strip()}\n{body.strip()}\n"
@@ -476,6 +479,56 @@ WHERE NOT EXISTS (SELECT 1 FROM rel_win r WHERE r.facility_id = b.facility_id AN
                   AND r.start_date = b.start_date AND r.end_date = b.end_date)
 """
 
+_ATTRIBUTES = ["facility_name", "address", "city", "state", "zip_code", "county", "telephone_number"]
+
+# Facilities take all attributes from the newest release row that names them.
+UPDATE_CONTROL_TOWER_SQL = "WITH " + _CURATED_CTE.strip() + "," + _RELEASES_CTE + f""",
+merged AS (
+  SELECT {_CUR_COLS} FROM rel_win
+  UNION ALL
+  SELECT {_CUR_COLS} FROM cur_m b
+  WHERE NOT EXISTS (SELECT 1 FROM rel_win r WHERE r.facility_id = b.facility_id AND r.measure_id = b.measure_id
+                    AND r.start_date = b.start_date AND r.end_date = b.end_date)),
+newest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY facility_id ORDER BY published_at DESC, change_seq DESC) AS rn
+                          FROM rel_clean WHERE facility_id IS NOT NULL) WHERE rn = 1),
+facilities AS (
+  SELECT facility_id, trim(facility_name, ' ') AS facility_name, address, city_town AS city,
+         upper(trim(state, ' ')) AS state, lpad(trim(zip_code, ' '), 5, '0') AS zip_code,
+         coalesce(county_parish, 'UNKNOWN') AS county, coalesce(telephone_number, 'UNKNOWN') AS telephone_number
+  FROM newest
+  UNION ALL SELECT * FROM cur_h WHERE facility_id NOT IN (SELECT facility_id FROM newest))
+""" + _MART_STEPS.replace("MEASURE_ROWS", "merged").replace("FACILITY_ROWS", "facilities") + "SELECT * FROM mart"
+
+_MART_COLUMNS = ["facility_id", *_ATTRIBUTES, "ed_volume", "op_18a_minutes", "op_18b_minutes", "op_18c_minutes",
+                 "op_18d_minutes", "op_22_pct", "op_23_pct", "national_rank", "state_rank"]
+
+MART_CHANGE_REPORT_SQL = f"WITH b AS ({CONTROL_TOWER_MART_SQL}), a AS ({UPDATE_CONTROL_TOWER_SQL})" + " UNION ALL ".join(
+    f"""
+SELECT '{c}' AS column_name,
+  count(*) FILTER (WHERE b.{c} IS NULL AND a.{c} IS NOT NULL)::BIGINT AS added,
+  count(*) FILTER (WHERE b.{c} IS NOT NULL AND a.{c} IS NULL)::BIGINT AS removed,
+  count(*) FILTER (WHERE b.{c} <> a.{c})::BIGINT AS changed,
+  count(*) FILTER (WHERE b.{c} IS NOT DISTINCT FROM a.{c})::BIGINT AS unchanged
+FROM b FULL JOIN a ON a.facility_id = b.facility_id
+""" for c in _MART_COLUMNS)
+
+# Every release sees the base extract and all release rows up to its own.
+KPI_HISTORY_BY_RELEASE_SQL = "WITH " + _CURATED_CTE.strip() + "," + _RELEASES_CTE + f""",
+moments AS (SELECT DISTINCT release_id FROM measure_releases UNION ALL SELECT 'BASE'),
+seen AS (
+  SELECT m.release_id AS moment, 1 AS src, published_at, change_seq, {_CUR_COLS}
+  FROM moments m JOIN rel_valid v ON m.release_id <> 'BASE' AND v.release_id <= m.release_id
+  UNION ALL SELECT m.release_id, 0, NULL, NULL, {_CUR_COLS} FROM moments m CROSS JOIN cur_m),
+newest AS (SELECT *, row_number() OVER (PARTITION BY moment, facility_id, measure_id
+             ORDER BY end_date DESC, start_date DESC, src DESC, published_at DESC, change_seq DESC) AS rn FROM seen),
+kept AS (SELECT moment, measure_id, CASE WHEN measure_id = 'OP_22' AND {_PLAIN.format(c="score_raw")} THEN score_raw::DOUBLE
+                                         WHEN measure_id <> 'OP_22' THEN score_numeric END AS v FROM newest WHERE rn = 1)
+SELECT m.release_id, count(v) FILTER (WHERE measure_id = 'OP_18b')::BIGINT AS facilities,
+  median(v) FILTER (WHERE measure_id = 'OP_18b') AS median_minutes, avg(v) FILTER (WHERE measure_id = 'OP_18d') AS avg_transfer_minutes,
+  avg(v) FILTER (WHERE measure_id = 'OP_18c') AS avg_psychiatric_minutes, avg(v) FILTER (WHERE measure_id = 'OP_22') AS avg_left_pct
+FROM moments m LEFT JOIN kept k ON k.moment = m.release_id GROUP BY m.release_id
+"""
+
 STREAM_RELEASE_UPSERTS_SQL = MERGE_MEASURE_RELEASES_SQL
 
 REPLACE_RELEASE_PERIODS_SQL = "WITH " + _CURATED_CTE.strip() + "," + _RELEASES_CTE + f"""
@@ -638,6 +691,19 @@ UNION ALL SELECT 'relationships', 'mart_ed_control_tower', 'facility_id',
 """
 
 
+FACILITY_SCORECARD_SQL = f"""
+WITH s AS ({STANDARDIZE_ALL_CONDITIONS_SQL}),
+h AS ({DIM_HOSPITAL_SQL}),
+l AS (SELECT *, row_number() OVER (PARTITION BY condition, facility_id, measure_id ORDER BY end_date DESC, start_date DESC) AS rn
+      FROM s WHERE condition IN ('Emergency Department', 'Sepsis Care', 'Electronic Clinical Quality Measure')),
+v AS (SELECT l.condition, l.facility_id, l.measure_id, h.state, l.end_date, l.score_raw::DOUBLE AS value
+      FROM l LEFT JOIN h USING (facility_id) WHERE rn = 1 AND score_available AND {_PLAIN.format(c="score_raw")})
+SELECT *, median(value) OVER (PARTITION BY condition, measure_id, state) AS state_median,
+  median(value) OVER (PARTITION BY condition, measure_id) AS national_median
+FROM v
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result SQL can state."""
     out = {}

@@ -95,6 +95,23 @@ def state_comparison(mart: DataFrame, measure: str = DEFAULT_RANK_MEASURE) -> Da
     return per_state.withColumn("state_order", order.cast("long"))
 
 
+def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per mart column, how many facilities got, lost, changed or kept their value between two versions.
+
+    A facility that one version lacks counts as NULL in every column there. All
+    columns are counted in one pass over the joined versions.
+    """
+    old, new = (df.select(*[F.col(c).alias(f"{tag}_{c}") for c in before.columns]) for df, tag in ((before, "b"), (after, "a")))
+    counts, rows = [], []
+    for c in before.columns:
+        b, a = F.col(f"b_{c}"), F.col(f"a_{c}")
+        kinds = {"added": b.isNull() & a.isNotNull(), "removed": b.isNotNull() & a.isNull(), "changed": b != a, "unchanged": b.eqNullSafe(a)}
+        counts += [F.count_if(found).alias(f"{kind}_{c}") for kind, found in kinds.items()]
+        rows.append(F.struct(F.lit(c).alias("column_name"), *[F.col(f"{kind}_{c}").alias(kind) for kind in kinds]))
+    both = old.join(new, F.col("b_facility_id") == F.col("a_facility_id"), "full")
+    return both.agg(*counts).select(F.inline(F.array(*rows)))
+
+
 def volume_mix(mart: DataFrame) -> DataFrame:
     """Count and share of facilities per ED volume band."""
     banded = mart.where(F.col("ed_volume").isNotNull())
@@ -330,6 +347,7 @@ __all__ = [
     "kpi_left_before_seen",
     "kpi_psychiatric_delay",
     "kpi_transfer_delay",
+    "mart_changes",
     "measure_coverage",
     "missing_ed_measures",
     "national_median",
