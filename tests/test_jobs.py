@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import os
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from triageflow.operators.quality import ValidationError
 from triageflow.plans import ingest, jobs, queries
-from triageflow.sources import csv_text
+from triageflow.sources import csv_blocks, csv_text
 from triageflow.sources.tables import SOURCE_COLUMNS, SOURCE_HEADER_NAMES, care_measures
 
 
@@ -75,10 +76,31 @@ def test_source_csv_to_mart(spark, data_dir, tmp_path):
 
 def test_source_csv_names_what_is_missing(spark, tmp_path):
     with pytest.raises(Exception, match="nowhere"):
-        csv_text.read_source_csv(spark, str(tmp_path / "nowhere"))
+        csv_blocks.read_source_csv(spark, str(tmp_path / "nowhere"))
     csv_text.write_csv(spark.createDataFrame([("1", "x")], "`Facility ID` string, Condition string"), str(tmp_path / "short"))
     with pytest.raises(ValueError, match="Facility Name"):
-        csv_text.read_source_csv(spark, str(tmp_path / "short"))
+        csv_blocks.read_source_csv(spark, str(tmp_path / "short"))
+
+
+@pytest.mark.parametrize("block_chars", [1, 60, csv_blocks.BLOCK_CHARS])
+@pytest.mark.parametrize("split_bytes", ["64", "128m"])
+def test_records_of_one_file_are_the_same_however_it_is_split(spark, tmp_path, block_chars, split_bytes):
+    """Made-up records with quotes, commas and line ends inside fields, in two files with headers of their own."""
+    names = ["id", "note"]
+    rows = [[str(i), ['plain', 'two\nlines', 'a "quoted", word\n\n"', "", "\r\n", "é\n" * 60][i % 6]] for i in range(60)]
+    for k, order in enumerate(([0, 1], [1, 0])):
+        with open(tmp_path / f"{k}.csv", "w", newline="", encoding="utf-8") as f:
+            writer = csv.writer(f, lineterminator=["\n", "\r\n"][k])
+            writer.writerows([[r[o] for o in order] + ["more"] for r in [names, *rows[k * 30 : k * 30 + 30]]])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        blocks = csv_blocks.write_blocks(spark, str(tmp_path), block_chars)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    found = csv_blocks.csv_records(blocks, names).collect()
+    assert sorted(r["fields"] for r in found) == sorted(rows)
+    assert blocks.select("file_name", "start").distinct().count() > 2 or split_bytes != "64"
 
 
 def test_refresh_stopped_between_stages_ends_as_a_clean_run(spark, data_dir, tmp_path):

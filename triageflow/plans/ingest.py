@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from triageflow.functions import blank_to_null
 from triageflow.operators.dedup import keep_smallest
 from triageflow.operators.quality import ValidationError
+from triageflow.session import workspace
 from triageflow.sources.tables import (
     FACILITY_ATTRIBUTES,
     FACILITY_COLUMNS,
@@ -98,13 +99,16 @@ class Landing:
     cleaned: DataFrame
 
 
-def landing(source: DataFrame, condition: str = ED_CONDITION) -> Landing:
-    """Build the landing extracts of one condition from the source extract."""
-    ed = filter_condition(source, condition)
-    cleaned = ed.select(
+def clean_rows(source: DataFrame, condition: str = ED_CONDITION) -> DataFrame:
+    """The condition's rows with every value trimmed and blanks NULL, and the facility attributes as delivered."""
+    return filter_condition(source, condition).select(
         *[blank_to_null(c).alias(c) for c in SOURCE_COLUMNS],
         *[F.col(c).alias(f"_raw_{c}") for c in FACILITY_ATTRIBUTES],
     )
+
+
+def split_landing(cleaned: DataFrame) -> Landing:
+    """The landing extracts of cleaned rows."""
     ids_present = F.col("facility_id").isNotNull() & F.col("measure_id").isNotNull()
     kept = cleaned.where(ids_present)
     measures = kept.select(*MEASURE_COLUMNS)
@@ -125,6 +129,11 @@ def landing(source: DataFrame, condition: str = ED_CONDITION) -> Landing:
     )
 
 
+def landing(source: DataFrame, condition: str = ED_CONDITION) -> Landing:
+    """Build the landing extracts of one condition from the source extract."""
+    return split_landing(clean_rows(source, condition))
+
+
 def unquarantined_facilities(source: DataFrame, condition: str = ED_CONDITION) -> DataFrame:
     """One row per cleaned facility id (NULL included) of all condition rows,
     before quarantine: the input the landing gate checks."""
@@ -142,10 +151,14 @@ def run_ingest(source: DataFrame, raw_root: str, condition: str = ED_CONDITION)
     """The ingestion job: gate, then write the landing layer under ``raw_root``.
 
     Writes ``measure_extract``, ``hospital_reference`` and the quarantined rows
-    as Parquet, each replacing earlier output. Raises before writing anything
-    when the measure extract is empty.
+    as Parquet, each replacing earlier output. Raises before writing any of them
+    when the measure extract is empty. The source is read and cleaned once; all
+    outputs come from the cleaned rows as written to the shared folder.
     """
-    out = landing(source, condition)
+    spark, staged = source.sparkSession, f"{workspace(source.sparkSession, 'ingest')}/cleaned"
+    cleaned = clean_rows(source, condition)
+    cleaned.write.parquet(staged)
+    out = split_landing(spark.read.schema(cleaned.schema).parquet(staged))
     # Emptiness needs one row, not a count: the scan stops at the first match.
     if out.measures.isEmpty():
         raise ValidationError("validation failed for 'ed_throughput_extract': empty")

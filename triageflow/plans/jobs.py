@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from triageflow.plans import ingest, load, model, reports, scorecard, standardize, star
 from triageflow.session import checkpoint_root, ensure_checkpoint_dir, workspace
-from triageflow.sources import catalog, csv_text
+from triageflow.sources import catalog, csv_blocks, csv_text
 from triageflow.sources.tables import (
     CURATED_FACILITY_COLUMNS,
     FACILITY_COLUMNS,
@@ -64,7 +64,7 @@ def refresh(spark: SparkSession, folder: str, root: str) -> DataFrame:
 
 def refresh_from_csv(spark: SparkSession, path: str, root: str) -> DataFrame:
     """End to end from source CSV files; see :func:`refresh_from`."""
-    return refresh_from(spark, csv_text.read_source_csv(spark, path), root)
+    return refresh_from(spark, csv_blocks.read_source_csv(spark, path), root)
 
 
 def refresh_from(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
