@@ -15,12 +15,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triageflow.plans import ingest, load, model, reports, scorecard, standardize, star
+from triageflow.functions import blank_to_null
+from triageflow.plans import ingest, load, model, reconcile, reports, scorecard, standardize, star
 from triageflow.session import checkpoint_root, ensure_checkpoint_dir, workspace
 from triageflow.sources import catalog, csv_blocks, csv_text
 from triageflow.sources.tables import (
     CURATED_FACILITY_COLUMNS,
     FACILITY_COLUMNS,
+    GRAIN,
     MEASURE_COLUMNS,
     care_measures,
     extract_files,
@@ -244,6 +246,26 @@ def load_curated_files(spark: SparkSession, folder: str) -> DataFrame:
     return result.report
 
 
+def load_error_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fault in delivered curated files, by record and field, before anything is loaded."""
+    return load.load_errors(extract_files(spark, folder))
+
+
+def reconcile_load_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every input row of the four measure loads; writes the rows that each sets aside."""
+    source, has_condition = care_measures(spark, folder), blank_to_null("condition").isNotNull()
+    files = extract_files(spark, folder).where(F.col("kind") == "source")
+    loads = {
+        "ed_extract": reconcile.extract_fates(source, F.col("condition") == F.lit(ingest.ED_CONDITION), GRAIN),
+        "all_conditions": reconcile.extract_fates(source, has_condition, ["condition", *GRAIN]),
+        "releases": reconcile.release_fates(measure_releases(spark, folder)),
+        "source_files": reconcile.file_fates(csv_text.source_records(files)),
+    }
+    store = TableStore(spark, _run_root(spark, "set_aside"))
+    store.commit({f"{name}_quarantine": store.stage(name, found.quarantined) for name, found in loads.items()})
+    return reconcile.reconciliation(loads)
+
+
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the two typed tables after the warehouse load."""
     _, namespace = _warehouse(spark, folder)

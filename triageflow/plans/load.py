@@ -10,12 +10,13 @@ semi-join keeps the records of accepted files.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triageflow.functions import is_plain_decimal, parse_iso_date
+from triageflow.operators.quality import union_all
 from triageflow.session import workspace
 from triageflow.sources.catalog import ensure_namespace
 from triageflow.sources.csv_text import null_token, parse_records
@@ -105,6 +106,32 @@ def typed_records(records: DataFrame, target: LoadTarget) -> DataFrame:
     return records.select("file_name", "record_no", *cols, ok.alias("_ok"))
 
 
+def record_faults(records: DataFrame, target: LoadTarget) -> DataFrame:
+    """Every fault that keeps a file out of ``target``: one row per faulty field.
+
+    A record with the wrong number of fields has one fault, and its fields aren't
+    checked. ``value`` is the field's text, NULL for a null token.
+    """
+    def fault(column: str | None, reason: Column, value: Column) -> Column:
+        name = F.lit(column).cast("string")
+        return F.struct(name.alias("column_name"), reason.alias("reason"), value.cast("string").alias("value"))
+
+    found = []
+    for i, c in enumerate(target.columns):
+        raw = null_token(F.try_element_at(F.col("fields"), F.lit(i + 1)))
+        _, fits = _typed(raw, replace(c, not_null=False))
+        missing = F.when(raw.isNull() & F.lit(c.not_null), F.lit("null"))
+        found.append(fault(c.name, F.coalesce(missing, F.when(~fits, F.lit("width" if c.kind == "string" else "type"))), raw))
+    count = F.array(fault(None, F.lit("field_count"), F.lit(None)))
+    faults = F.when(F.size("fields") != len(target.columns), count).otherwise(F.filter(F.array(*found), lambda f: f["reason"].isNotNull()))
+    return records.select("file_name", "record_no", F.inline(faults))
+
+
+def load_errors(files: DataFrame, targets: tuple[LoadTarget, ...] = TARGETS) -> DataFrame:
+    """The faults of all delivered files. A file has some exactly if the load rejects it; no table is touched."""
+    return union_all([record_faults(parse_records(files.where(F.col("kind") == t.kind)), t) for t in targets])
+
+
 @dataclass(frozen=True)
 class LoadResult:
     report: DataFrame  # file_name, target_table, loaded, records
