@@ -7,7 +7,7 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
-from triageflow.plans import queries
+from triageflow.plans import jobs, queries
 from triageflow.sources.tables import extract_files, table_path
 from triageflow.streaming import files as sfiles
 from triageflow.streaming import releases as srel
@@ -76,3 +76,13 @@ def test_release_upserts_are_idempotent(spark, data_dir, tmp_path):
     assert _bag(twice) == first
     assert _bag(queries.merge_measure_releases(spark, folder)) == first
     assert once.where(F.col("release_id").isNotNull()).count() > 0
+
+
+def test_registered_streams_go_on_from_their_root(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    for job in (jobs.release_arrival_lag, jobs.stream_release_upserts, jobs.stream_source_files):
+        root = str(tmp_path / job.__name__)
+        first = _bag(job(spark, folder, root))
+        written = sorted(p.name for p in (tmp_path / job.__name__).rglob("part-*"))
+        assert _bag(job(spark, folder, root)) == first != []
+        assert sorted(p.name for p in (tmp_path / job.__name__).rglob("part-*")) == written  # no file is read again

@@ -145,6 +145,13 @@ def mart_change_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.mart_changes(before, store.read(model.MART))
 
 
+def measure_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Which quality measures move together across facilities."""
+    store = TableStore(spark, _run_root(spark, "scorecard"))
+    store.commit({"scorecard": store.stage("scorecard", facility_scorecard(spark, folder))})
+    return scorecard.measure_correlations(store.read("scorecard"))
+
+
 def facility_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Write the model of three conditions; return each facility's latest scores beside the medians."""
     store, source = TableStore(spark, _run_root(spark, "quality_store")), care_measures(spark, folder)
@@ -292,41 +299,44 @@ def scan_csv_null_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------- streaming
+#
+# Each stream keeps its progress and results under ``root``. Called again with the same
+# root, it goes on where it stopped and reads new files only; without one it starts afresh.
 
 
-def release_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+def release_arrival_lag(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stream the release feed; per release, rows received and late rows."""
     from triageflow.streaming import releases as srel
 
-    root = _run_root(spark, "arrival_lag")
+    root = root or _run_root(spark, "arrival_lag")
     stream = srel.read_table_stream(spark, table_path(folder, "measure_releases"))
     return srel.arrival_lag(spark, stream, root)
 
 
-def release_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+def release_daily_volume(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stream the release feed; rows per publish day and release."""
     from triageflow.streaming import releases as srel
 
-    root = _run_root(spark, "daily_volume")
+    root = root or _run_root(spark, "daily_volume")
     stream = srel.read_table_stream(spark, table_path(folder, "measure_releases"))
     return srel.daily_volume(spark, stream, root)
 
 
-def stream_release_upserts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_release_upserts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stream the release feed into the curated measure table by grain."""
     from triageflow.streaming import releases as srel
 
-    root = _run_root(spark, "release_upserts")
+    root = root or _run_root(spark, "release_upserts")
     base = standardize.curated_from_source(care_measures(spark, folder)).measures
     stream = srel.read_table_stream(spark, table_path(folder, "measure_releases"))
     return srel.upsert_releases(spark, stream, base, root)
 
 
-def stream_source_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_source_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stream delivered source files into the landing measure extract."""
     from triageflow.streaming import files as sfiles
     from triageflow.streaming import releases as srel
 
-    root = _run_root(spark, "source_files")
+    root = root or _run_root(spark, "source_files")
     stream = srel.read_table_stream(spark, table_path(folder, "extract_files"))
     return sfiles.stream_landing(spark, stream, root).select("file_name", *MEASURE_COLUMNS)

@@ -34,6 +34,16 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _written_curated(spark: SparkSession, folder: str) -> standardize.Curated:
+    """The curated tables as written, for queries that use them several times."""
+    cur = _curated(spark, folder)
+    return standardize.Curated(
+        facilities=_written(cur.facilities, "hospital_standardized"),
+        measures=_written(cur.measures, "ed_throughput_standardized"),
+        quarantined=cur.quarantined,
+    )
+
+
 def _mart(spark: SparkSession, folder: str) -> DataFrame:
     """The mart as written: reports scan it instead of building it again for each reference."""
     return _written(_star(spark, folder).mart, "mart_ed_control_tower")
@@ -275,7 +285,9 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def test_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Uniqueness, not-null and relationship tests over the star schema."""
-    return checks.test_star_schema(_star(spark, folder))
+    root = workspace(spark, "star")
+    star.write_star(star.build_star(spark, _written_curated(spark, folder)), root)
+    return checks.test_star_schema(star.read_star(spark, root))
 
 
 def missing_ed_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,8 +372,8 @@ def state_period_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_rank_stability(spark: SparkSession, folder: str) -> DataFrame:
     """Facilities whose in-state rank changed from one reporting period to the next."""
-    cur = _curated(spark, folder)
-    return reports.state_rank_stability(cur.measures, _star(spark, folder).dim_hospital)
+    cur = _written_curated(spark, folder)
+    return reports.state_rank_stability(cur.measures, star.dim_hospital(cur.facilities))
 
 
 def footnote_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -409,6 +421,11 @@ def kpi_history_by_release(spark: SparkSession, folder: str) -> DataFrame:
     return history.kpi_history(_curated(spark, folder).measures, _typed_releases(spark, folder).valid, measure_releases(spark, folder))
 
 
+def rank_suspicious_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each release's ED times in the order in which they should be checked."""
+    return releases.suspicious_scores(_curated(spark, folder).measures, _typed_releases(spark, folder).valid)
+
+
 def release_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per release: grains new, changed or the same against the base."""
     return releases.release_changes(_curated(spark, folder).measures, _typed_releases(spark, folder).valid)
@@ -432,8 +449,9 @@ def measure_release_quarantine_report(spark: SparkSession, folder: str) -> DataF
 
 def check_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Merged fact keys with no matching dimension row."""
-    s = _star(spark, folder)
-    merged = releases.merge_releases(_curated(spark, folder).measures, _typed_releases(spark, folder).valid)
+    cur = _written_curated(spark, folder)
+    s = star.build_star(spark, cur)
+    merged = _written(releases.merge_releases(cur.measures, _typed_releases(spark, folder).valid), "merged_measures")
     return releases.referential_orphans(merged, s.dim_hospital, s.dim_measure, s.dim_date)
 
 

@@ -703,6 +703,28 @@ SELECT *, median(value) OVER (PARTITION BY condition, measure_id, state) AS stat
 FROM v
 """
 
+MEASURE_CORRELATIONS_SQL = f"""
+WITH v AS ({FACILITY_SCORECARD_SQL}),
+p AS (SELECT a.condition AS condition_a, a.measure_id AS measure_a, b.condition AS condition_b, b.measure_id AS measure_b, a.value AS x, b.value AS y
+      FROM v a JOIN v b ON a.facility_id = b.facility_id AND (a.condition, a.measure_id) < (b.condition, b.measure_id)),
+r AS (SELECT *, rank() OVER (PARTITION BY condition_a, measure_a, condition_b, measure_b ORDER BY x)
+                + (count(*) OVER (PARTITION BY condition_a, measure_a, condition_b, measure_b, x) - 1) / 2 AS rx,
+             rank() OVER (PARTITION BY condition_a, measure_a, condition_b, measure_b ORDER BY y)
+                + (count(*) OVER (PARTITION BY condition_a, measure_a, condition_b, measure_b, y) - 1) / 2 AS ry FROM p)
+SELECT condition_a, measure_a, condition_b, measure_b, count(*)::BIGINT AS facilities,
+  CASE WHEN min(rx) < max(rx) AND min(ry) < max(ry) THEN corr(rx, ry) END AS correlation
+FROM r GROUP BY ALL HAVING count(*) >= 2
+"""
+
+RANK_SUSPICIOUS_SCORES_SQL = "WITH " + _CURATED_CTE.strip() + "," + _RELEASES_CTE + """,
+usual AS (SELECT facility_id, measure_id, median(score_numeric) AS u FROM cur_m GROUP BY ALL),
+d AS (SELECT release_id, facility_id, measure_id, start_date, end_date, score_numeric AS minutes, u AS usual_minutes,
+        CASE WHEN u > 0 THEN abs(score_numeric - u) / u END AS deviation
+      FROM rel_win_r LEFT JOIN usual USING (facility_id, measure_id) WHERE score_numeric IS NOT NULL)
+SELECT *, CASE WHEN deviation IS NOT NULL THEN rank() OVER (PARTITION BY release_id ORDER BY deviation DESC NULLS LAST) END::BIGINT AS review_rank
+FROM d
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result SQL can state."""

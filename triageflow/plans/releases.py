@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from triageflow.functions import blank_to_null, fill_default, normalize_code, pad_zip, trim_spaces
 from triageflow.operators.dedup import keep_latest
+from triageflow.operators.ranking import rank_desc
 from triageflow.plans.ingest import ED_CONDITION
 from triageflow.plans.standardize import QUARANTINE_REASONS, typed_measures
 from triageflow.plans.star import date_key
@@ -151,6 +152,20 @@ def replace_release_periods(base: DataFrame, valid: DataFrame) -> DataFrame:
     )
 
 
+def suspicious_scores(base: DataFrame, valid: DataFrame) -> DataFrame:
+    """Each release's minutes beside the facility's usual ones, ranked by how far they stray.
+
+    The usual time is the median over all periods of the base table, of which a facility
+    and measure have few. Releases are ranked apart.
+    """
+    usual = base.groupBy("facility_id", "measure_id").agg(F.median("score_numeric").cast("double").alias("usual_minutes"))
+    sent = release_winners(valid, per_release=True).where(F.col("score_numeric").isNotNull())
+    compared = sent.join(usual, ["facility_id", "measure_id"], "left")
+    deviation = F.when(F.col("usual_minutes") > 0, F.abs(F.col("score_numeric") - F.col("usual_minutes")) / F.col("usual_minutes"))
+    rows = compared.select("release_id", *GRAIN, F.col("score_numeric").alias("minutes"), "usual_minutes", deviation.alias("deviation"))
+    return rank_desc(rows, "deviation", ["release_id"], out="review_rank")
+
+
 HISTORY_ATTRIBUTES = ["facility_name", "address", "city", "state", "zip_code", "county", "telephone_number"]
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triageflow.functions import plain_decimal
 from triageflow.operators.dedup import keep_latest
-from triageflow.operators.ranking import grouped_medians
+from triageflow.operators.ranking import grouped_medians, value_positions
 from triageflow.plans import star
 from triageflow.plans.ingest import ED_CONDITION
 from triageflow.sources.versions import TableStore
@@ -47,3 +47,34 @@ def facility_scorecard(fact: DataFrame, dim_hospital: DataFrame) -> DataFrame:
     return rows.join(by_state, same).select(rows["*"], "state_median").join(national, MEASURE_KEY).select(
         "condition", "facility_id", "measure_id", "state", "end_date", "value", "state_median", "national_median"
     )
+
+
+def measure_correlations(scores: DataFrame) -> DataFrame:
+    """Spearman rank correlation of every two measures over the facilities that have both.
+
+    A facility has one value for each measure, so its pairs are few. Ranks are taken
+    anew for every pair of measures, and equal values share the mean of their ranks.
+    All of it works on counts of equal value pairs rather than on facilities.
+    """
+    sides = [scores.select("facility_id", *[F.col(c).alias(f"{c}_{x}") for c in (*MEASURE_KEY, "value")]) for x in "ab"]
+    first, second = (F.struct(*[F.col(f"{c}_{x}").alias(c) for c in MEASURE_KEY]) for x in "ab")
+    pair = ["condition_a", "measure_id_a", "condition_b", "measure_id_b"]
+    both = sides[0].join(sides[1], "facility_id").where(first < second)
+    counted = both.groupBy(*pair, "value_a", "value_b").agg(F.count(F.lit(1)).alias("both"))
+
+    def centred(x: str) -> DataFrame:
+        mean_rank = F.col("above") + (F.col("n") + 1) / 2
+        at = value_positions(counted, f"value_{x}", pair, weight="both")
+        return at.select(*pair, f"value_{x}", (mean_rank - (F.col("total") + 1) / 2).alias(f"rank_{x}"))
+
+    ranked = counted.join(centred("a"), [*pair, "value_a"]).join(centred("b"), [*pair, "value_b"])
+
+    def total(a: str, b: str) -> Column:
+        return F.sum(F.col("both") * F.col(a) * F.col(b))
+
+    spread = F.sqrt(total("rank_a", "rank_a")) * F.sqrt(total("rank_b", "rank_b"))
+    found = ranked.groupBy(*pair).agg(
+        F.sum("both").alias("facilities"), F.when(spread > 0, F.greatest(F.least(total("rank_a", "rank_b") / spread, F.lit(1.0)), F.lit(-1.0))).alias("correlation")
+    )
+    names = [F.col(c).alias(c.replace("measure_id", "measure")) for c in pair]
+    return found.where("facilities >= 2").select(*names, "facilities", "correlation")

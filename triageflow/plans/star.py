@@ -212,3 +212,9 @@ def write_star(star: Star, root: str) -> None:
     star.dim_date.write.mode("overwrite").parquet(f"{root}/dim_date")
     star.fact.write.mode("overwrite").parquet(f"{root}/fct_ed_throughput")
     star.mart.write.mode("overwrite").parquet(f"{root}/mart_ed_control_tower")
+
+
+def read_star(spark: SparkSession, root: str) -> Star:
+    """The modelled layer as :func:`write_star` wrote it."""
+    names = ["dim_hospital", "dim_measure", "dim_date", "fct_ed_throughput", "mart_ed_control_tower"]
+    return Star(*[spark.read.parquet(f"{root}/{name}") for name in names])

@@ -21,7 +21,7 @@ def delivered_files(spark: SparkSession, path: str) -> DataFrame:
 
     A file is loaded or rejected as a whole, so its text stays together.
     """
-    return spark.read.schema(DELIVERY_SCHEMA).option("wholetext", True).text(path)
+    return spark.read.schema(DELIVERY_SCHEMA).text(path, wholetext=True)
 
 
 def newest_rows(rows: DataFrame, files: DataFrame, keys: list[str], target: load.LoadTarget) -> DataFrame:

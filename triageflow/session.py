@@ -14,13 +14,15 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC for timestamps and windows, ANSI casts, and
 # adaptive execution for runtime broadcast, partition coalescing and
-# skew-join splitting.
+# skew-join splitting. Streams that count every row once keep a growing state, which
+# RocksDB holds on disk rather than in an executor's memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
