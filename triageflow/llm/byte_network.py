@@ -195,20 +195,21 @@ def classify(docs: DataFrame, net: ByteNetwork) -> DataFrame:
     A NULL text is scored as an empty one. The whole text is read, whatever its length.
     """
     shared = docs.sparkSession.sparkContext.broadcast(net)
+    data = "_".join(["bytes", *docs.columns])  # no column can have this name
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, scores, start = batch.column("_bytes"), [], 0
+            texts, scores, start = batch.column(data), [], 0
             sizes = np.cumsum([len(t.as_buffer()) if t.is_valid else 0 for t in texts] or [0])
             while start < len(texts):  # a few MB of text at a time
                 stop = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + 4_000_000)))
                 part = [t.as_buffer().to_pybytes() if t.is_valid else b"" for t in texts[start:stop]]
                 scores.append(score_texts(shared.value, part))
                 start = stop
-            yield batch.drop_columns(["_bytes"]).append_column("score", pa.array(np.concatenate(scores or [np.zeros(0)])))
+            yield batch.drop_columns([data]).append_column("score", pa.array(np.concatenate(scores or [np.zeros(0)])))
 
     schema = T.StructType([f for f in docs.schema if f.name != "score"] + [T.StructField("score", T.DoubleType())])
-    source = docs.drop("score").withColumn("_bytes", F.col("text").cast("binary"))
+    source = docs.drop("score").withColumn(data, F.col("text").cast("binary"))
     return source.mapInArrow(run, schema)
 
 

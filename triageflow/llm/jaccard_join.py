@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triageflow.llm.common import documents, settle
+from triageflow.llm.common import documents, own_column, set_apart, settle
 from triageflow.llm.decontaminate import hash_words, mix, split_words
 
 SHINGLE = 5
@@ -234,9 +234,9 @@ def drop_similar(docs: DataFrame) -> DataFrame:
     stays = found.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(
         F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")
     )
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    keyed = set_apart(docs).withColumn("text_key", F.xxhash64("text"))
     same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key"))
-    return keyed.join(stays, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).drop("text_key")
+    return keyed.join(stays, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select(*map(own_column, docs.columns))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

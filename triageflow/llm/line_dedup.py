@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triageflow.llm.common import documents
+from triageflow.llm.common import documents, own_column, set_apart
 
 MIN_RUN = 60  # characters of the shortest run that is deleted; line ends do not count
 
@@ -94,7 +94,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     The first occurrence of every line stays. Empty and NULL texts come back
     unchanged with no line deleted. A text whose lines all repeat becomes empty.
     """
-    keyed = with_text_key(docs.drop("n_lines", "n_deleted", "repeated", "text_key"))
+    keyed = with_text_key(set_apart(docs))
     gone = repeated_lines(keyed).withColumnsRenamed({"doc_id": "gone_id", "text_key": "gone_key"})
     joined = keyed.join(
         gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("text_key") == F.col("gone_key")), "left"
@@ -104,7 +104,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     text = F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n")
     kept_text = F.when(F.col("repeated").isNull(), F.col("text")).otherwise(text)
     return joined.select(
-        *[kept_text.alias(c) if c == "text" else c for c in docs.columns if c not in ("n_lines", "n_deleted")],
+        *[kept_text.alias(c) if c == "text" else own_column(c) for c in docs.columns if c not in ("n_lines", "n_deleted")],
         F.when(F.length("text") > 0, F.size(lines)).otherwise(0).cast("long").alias("n_lines"),
         F.coalesce(F.size("repeated"), F.lit(0)).cast("long").alias("n_deleted"),
     )
