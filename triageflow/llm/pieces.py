@@ -5,6 +5,11 @@ Aho-Corasick automaton over all pieces reads the text once; at each position its
 output links name every piece that ends there, and each relaxes the best score
 of that position (Viterbi). Characters without a piece become byte pieces, so
 any text decodes to exactly what was encoded.
+
+The highest total score is SentencePiece's own rule for unigram models. It segments BPE
+models by merging pairs instead, so with such a model most lines get other, and more,
+pieces here than from that library, although they decode to the same text. Don't feed
+them to a model that was trained on the library's ids.
 """
 
 from __future__ import annotations
