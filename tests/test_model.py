@@ -17,8 +17,8 @@ from triageflow.sources.versions import TableStore
 TABLES = [model.MEASURES, model.FACILITIES, model.MART, model.FACT, model.RANKED, "dim_measure", "dim_date", "dim_hospital", "release_quarantine"]
 
 
-def tables_of(store):
-    return {name: sorted(map(str, store.read(name).drop("received_at").collect())) for name in TABLES}
+def tables_of(store, names=TABLES):
+    return {name: sorted(map(str, store.read(name).drop("received_at").collect())) for name in names}
 
 
 def test_portions_in_any_order_end_in_the_same_tables(spark, data_dir, tmp_path):
@@ -40,6 +40,32 @@ def test_portions_in_any_order_end_in_the_same_tables(spark, data_dir, tmp_path)
     assert {sum(r[1:]) for r in changes} == {parts.read(model.MART).count()} and len(changes) == 17
 
 
+def test_withdrawn_releases_leave_no_trace(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    curated, feed = standardize.curated_from_source(care_measures(spark, folder)), measure_releases(spark, folder)
+    ids = sorted(r[0] for r in feed.select("release_id").distinct().collect())[:3]
+    feed, gone = feed.where(F.col("release_id").isin(ids)), [ids[2], ids[0]]
+    without, store = (TableStore(spark, str(tmp_path / name)) for name in ("without", "store"))
+    for each in (without, store):
+        model.build_model(each, curated)
+    base = tables_of(store, TABLES[:-1])
+    model.update_model(without, feed.where(~F.col("release_id").isin(gone)))
+    model.update_model(store, feed)
+    whole = tables_of(store)
+    for release in gone:
+        model.withdraw_release(store, release)
+    assert tables_of(store) == tables_of(without) != whole
+    version = store.version()
+    for release in (gone[0], "no such release", ""):
+        model.withdraw_release(store, release)
+    assert store.version() == version
+    model.update_model(store, feed.where(F.col("release_id").isin(gone)))
+    assert tables_of(store) == whole
+    for release in ids:
+        model.withdraw_release(store, release)
+    assert tables_of(store, TABLES[:-1]) == base and store.read("release_quarantine").isEmpty()
+
+
 def test_stopped_update_leaves_every_table_and_can_be_repeated(spark, data_dir, tmp_path, monkeypatch):
     folder, store = os.path.join(data_dir, "sf0.001"), TableStore(spark, str(tmp_path / "store"))
     model.build_model(store, standardize.curated_from_source(care_measures(spark, folder)))

@@ -136,6 +136,15 @@ def update_control_tower(spark: SparkSession, folder: str, root: str | None = No
     return updated_store(spark, folder, root).read(model.MART)
 
 
+def withdraw_release(spark: SparkSession, folder: str, release_id: str | None = None, root: str | None = None) -> DataFrame:
+    """The mart after a faulty release, by default the last one, was taken out of the updated model again."""
+    store = updated_store(spark, folder, root)
+    faulty = release_id if release_id is not None else measure_releases(spark, folder).agg(F.max("release_id")).first()[0]
+    if faulty is not None:
+        model.withdraw_release(store, faulty)
+    return store.read(model.MART)
+
+
 def mart_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per mart column, what the releases add, remove and change."""
     store = TableStore(spark, _run_root(spark, "model_store"))

@@ -499,6 +499,12 @@ facilities AS (
   UNION ALL SELECT * FROM cur_h WHERE facility_id NOT IN (SELECT facility_id FROM newest))
 """ + _MART_STEPS.replace("MEASURE_ROWS", "merged").replace("FACILITY_ROWS", "facilities") + "SELECT * FROM mart"
 
+# The mart as if the last release had never been sent.
+WITHDRAW_RELEASE_SQL = UPDATE_CONTROL_TOWER_SQL.replace(
+    "FROM measure_releases",
+    "FROM (FROM measure_releases WHERE release_id < (SELECT max(release_id) FROM measure_releases))",
+)
+
 _MART_COLUMNS = ["facility_id", *_ATTRIBUTES, "ed_volume", "op_18a_minutes", "op_18b_minutes", "op_18c_minutes",
                  "op_18d_minutes", "op_22_pct", "op_23_pct", "national_rank", "state_rank"]
 
