@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from triageflow import functions as fx
 from triageflow.operators.dedup import keep_smallest
-from triageflow.plans import checks, history, incremental, ingest, releases, reports, standardize, star
+from triageflow.plans import checks, forecast, history, incremental, ingest, releases, reports, standardize, star
 from triageflow.session import workspace
 from triageflow.sources.tables import CURATED_MEASURE_COLUMNS, SOURCE_COLUMNS, care_measures, measure_releases
 from triageflow.sources.versions import TableStore
@@ -458,3 +458,9 @@ def check_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
 def impute_ed_time(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median ED time for facilities that do not report it."""
     return reports.impute_ed_time(_mart(spark, folder))
+
+
+def forecast_ed_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Median ED time that each facility can expect for its next period, beside a backtest."""
+    cur = _written_curated(spark, folder)
+    return forecast.forecast_ed_time(cur.facilities, cur.measures)
