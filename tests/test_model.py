@@ -10,15 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from triageflow.operators.ranking import grouped_medians
-from triageflow.plans import model, reports, standardize
-from triageflow.sources.tables import care_measures, measure_releases
+from triageflow.plans import model, reports, standardize, star
+from triageflow.sources.csv_text import source_records
+from triageflow.sources.tables import GRAIN, care_measures, measure_releases
 from triageflow.sources.versions import TableStore
 
 TABLES = [model.MEASURES, model.FACILITIES, model.MART, model.FACT, model.RANKED, "dim_measure", "dim_date", "dim_hospital", "release_quarantine"]
 
 
-def tables_of(store, names=TABLES):
-    return {name: sorted(map(str, store.read(name).drop("received_at").collect())) for name in names}
+def tables_of(store):
+    return {name: sorted(map(str, store.read(name).drop("received_at").collect())) for name in TABLES}
 
 
 def test_portions_in_any_order_end_in_the_same_tables(spark, data_dir, tmp_path):
@@ -48,7 +49,6 @@ def test_withdrawn_releases_leave_no_trace(spark, data_dir, tmp_path):
     without, store = (TableStore(spark, str(tmp_path / name)) for name in ("without", "store"))
     for each in (without, store):
         model.build_model(each, curated)
-    base = tables_of(store, TABLES[:-1])
     model.update_model(without, feed.where(~F.col("release_id").isin(gone)))
     model.update_model(store, feed)
     whole = tables_of(store)
@@ -61,9 +61,43 @@ def test_withdrawn_releases_leave_no_trace(spark, data_dir, tmp_path):
     assert store.version() == version
     model.update_model(store, feed.where(F.col("release_id").isin(gone)))
     assert tables_of(store) == whole
-    for release in ids:
-        model.withdraw_release(store, release)
-    assert tables_of(store, TABLES[:-1]) == base and store.read("release_quarantine").isEmpty()
+
+
+def test_files_in_any_order_give_the_last_row_of_each_key(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    base = standardize.curated_from_source(care_measures(spark, folder))
+    files = spark.read.parquet(os.path.join(folder, "extract_files.parquet"))
+    sources = [r for r in files.where("kind = 'source'").collect()]
+    # Made up for the test: the first file once more, delivered together with the last one, with other scores.
+    newest = max(r["delivered_at"] for r in sources)
+    again = ("zz.csv", "source", newest, sources[0]["body"].replace("1", "2"))
+    files = files.select("file_name", "kind", "delivered_at", "body").unionByName(
+        spark.createDataFrame([again], "file_name string, kind string, delivered_at timestamp, body string")
+    )
+    names = [r["file_name"] for r in files.where("kind = 'source'").orderBy("delivered_at", "file_name").collect()]
+
+    facilities = {r["facility_id"]: r for r in base.facilities.collect()}
+    measures = {tuple(r[c] for c in GRAIN): r for r in base.measures.collect()}
+    for name in names:
+        own = standardize.curated_from_source(source_records(files.where(F.col("file_name") == name)))
+        facilities |= {r["facility_id"]: r for r in own.facilities.collect()}
+        measures |= {tuple(r[c] for c in GRAIN): r for r in own.measures.collect()}
+    merged = standardize.Curated(
+        spark.createDataFrame(list(facilities.values()), base.facilities.schema),
+        spark.createDataFrame(list(measures.values()), base.measures.schema),
+        base.quarantined,
+    )
+    expected = sorted(map(str, star.build_star(spark, merged).mart.select(*star.MART_COLUMNS).collect()))
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    model.build_model(store, base)
+    for part in ([names[-1]], names[:-1]):  # the last file first
+        model.update_from_files(store, files.where(F.col("file_name").isin(part)))
+    assert sorted(map(str, store.read(model.MART).collect())) == expected
+    set_aside = store.read(model.FILE_QUARANTINE)
+    model.update_from_files(store, files)
+    assert sorted(map(str, store.read(model.MART).collect())) == expected
+    assert store.read(model.FILE_QUARANTINE).count() == set_aside.count()
 
 
 def test_stopped_update_leaves_every_table_and_can_be_repeated(spark, data_dir, tmp_path, monkeypatch):

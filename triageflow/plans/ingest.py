@@ -15,6 +15,7 @@ All transforms are lazy; only ``run_ingest`` runs actions (gate and writes).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -99,33 +100,34 @@ class Landing:
     cleaned: DataFrame
 
 
-def clean_rows(source: DataFrame, condition: str = ED_CONDITION) -> DataFrame:
+def clean_rows(source: DataFrame, condition: str = ED_CONDITION, extra_keys: Sequence[str] = ()) -> DataFrame:
     """The condition's rows with every value trimmed and blanks NULL, and the facility attributes as delivered."""
     return filter_condition(source, condition).select(
+        *extra_keys,
         *[blank_to_null(c).alias(c) for c in SOURCE_COLUMNS],
         *[F.col(c).alias(f"_raw_{c}") for c in FACILITY_ATTRIBUTES],
     )
 
 
-def split_landing(cleaned: DataFrame) -> Landing:
-    """The landing extracts of cleaned rows."""
+def split_landing(cleaned: DataFrame, extra_keys: Sequence[str] = ()) -> Landing:
+    """The landing extracts of cleaned rows; with ``extra_keys``, those of each of their values apart."""
     ids_present = F.col("facility_id").isNotNull() & F.col("measure_id").isNotNull()
     kept = cleaned.where(ids_present)
-    measures = kept.select(*MEASURE_COLUMNS)
+    measures = kept.select(*extra_keys, *MEASURE_COLUMNS)
     raw_order = [f"_raw_{c}" for c in FACILITY_ATTRIBUTES]
     facilities = keep_smallest(
-        kept.select("facility_id", *raw_order, *FACILITY_ATTRIBUTES),
-        ["facility_id"],
+        kept.select(*extra_keys, "facility_id", *raw_order, *FACILITY_ATTRIBUTES),
+        [*extra_keys, "facility_id"],
         raw_order,
         carry=FACILITY_ATTRIBUTES,
-    ).select(*FACILITY_COLUMNS)
+    ).select(*extra_keys, *FACILITY_COLUMNS)
     reason = F.when(F.col("facility_id").isNull(), F.lit("null_facility_id")).otherwise(F.lit("null_measure_id"))
-    quarantined = cleaned.where(~ids_present).select(*SOURCE_COLUMNS, reason.alias("reason"))
+    quarantined = cleaned.where(~ids_present).select(*extra_keys, *SOURCE_COLUMNS, reason.alias("reason"))
     return Landing(
         measures=measures,
         facilities=facilities,
         quarantined=quarantined,
-        cleaned=cleaned.select(*SOURCE_COLUMNS),
+        cleaned=cleaned.select(*extra_keys, *SOURCE_COLUMNS),
     )
 
 

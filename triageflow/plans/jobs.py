@@ -349,3 +349,13 @@ def stream_source_files(spark: SparkSession, folder: str, root: str | None = Non
     root = root or _run_root(spark, "source_files")
     stream = srel.read_table_stream(spark, table_path(folder, "extract_files"))
     return sfiles.stream_landing(spark, stream, root).select("file_name", *MEASURE_COLUMNS)
+
+
+def stream_files_to_mart(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stream delivered source files into the finished model; return the mart."""
+    from triageflow.streaming import files as sfiles
+    from triageflow.streaming import releases as srel
+
+    store = TableStore(spark, root or _run_root(spark, "files_to_mart"))
+    model.build_model(store, standardize.curated_from_source(care_measures(spark, folder)))
+    return sfiles.stream_to_model(srel.read_table_stream(spark, table_path(folder, "extract_files")), store)

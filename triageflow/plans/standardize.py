@@ -13,6 +13,7 @@ and kept with NULLs by the lenient one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,9 +41,10 @@ GRAIN_TIEBREAK = ["measure_name", "score", "sample", "footnote"]
 QUARANTINE_REASONS = ["bad_start_date", "bad_end_date", "bad_minutes"]
 
 
-def standardize_facilities(facilities: DataFrame) -> DataFrame:
+def standardize_facilities(facilities: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Clean and rename the landing facility reference (one row per facility)."""
     return facilities.select(
+        *extra_keys,
         F.col("facility_id"),
         trim_spaces("facility_name").alias("facility_name"),
         F.col("address"),
