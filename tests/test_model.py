@@ -68,9 +68,11 @@ def test_files_in_any_order_give_the_last_row_of_each_key(spark, data_dir, tmp_p
     base = standardize.curated_from_source(care_measures(spark, folder))
     files = spark.read.parquet(os.path.join(folder, "extract_files.parquet"))
     sources = [r for r in files.where("kind = 'source'").collect()]
-    # Made up for the test: the first file once more, delivered together with the last one, with other scores.
+    # Made up for the test: the first file once more, delivered together with the last one, with other scores
+    # and one facility's id left out.
     newest = max(r["delivered_at"] for r in sources)
-    again = ("zz.csv", "source", newest, sources[0]["body"].replace("1", "2"))
+    left_out = source_records(files.where("kind = 'source'")).where("condition = 'Emergency Department' AND trim(facility_id) <> ''").first()["facility_id"]
+    again = ("zz.csv", "source", newest, sources[0]["body"].replace(left_out, "").replace("1", "2"))
     files = files.select("file_name", "kind", "delivered_at", "body").unionByName(
         spark.createDataFrame([again], "file_name string, kind string, delivered_at timestamp, body string")
     )
@@ -95,6 +97,7 @@ def test_files_in_any_order_give_the_last_row_of_each_key(spark, data_dir, tmp_p
         model.update_from_files(store, files.where(F.col("file_name").isin(part)))
     assert sorted(map(str, store.read(model.MART).collect())) == expected
     set_aside = store.read(model.FILE_QUARANTINE)
+    assert {("zz.csv", "null_facility_id")} <= {tuple(r) for r in set_aside.select("file_name", "reason").collect()}
     model.update_from_files(store, files)
     assert sorted(map(str, store.read(model.MART).collect())) == expected
     assert store.read(model.FILE_QUARANTINE).count() == set_aside.count()
