@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 
-from triageflow.plans import queries, standardize, star
+from triageflow.plans import ingest, queries, standardize, star
 from triageflow.sources.tables import care_measures
 
 
@@ -34,3 +34,16 @@ def test_mart_has_no_whole_table_window_over_facilities(spark, data_dir):
         if unpartitioned:
             # Only the bounded per-bucket totals are ranked without partition keys.
             assert "_bn" in func
+
+
+def test_measure_rows_are_not_sorted_before_they_reach_the_task_of_their_key(spark, data_dir):
+    source = care_measures(spark, os.path.join(data_dir, "sf0.001"))
+    for deduped in (standardize.dedup_grain(ingest.extract_measures(source)), standardize.curate_all_conditions(source)[0]):
+        assert "Sort" not in _plan(deduped).split("Exchange")[-1]
+
+
+def test_only_chosen_facility_rows_are_cleaned(spark, data_dir):
+    source = care_measures(spark, os.path.join(data_dir, "sf0.001"))
+    for facilities in (ingest.landing(source).facilities, ingest.unquarantined_facilities(source)):
+        compared = _plan(facilities).split("Exchange")[-1]
+        assert "trim(facility_id" in compared and "trim(facility_name" not in compared

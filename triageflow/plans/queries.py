@@ -153,7 +153,7 @@ def dedup_by_grain(spark: SparkSession, folder: str) -> DataFrame:
     src = care_measures(spark, folder)
     keys = ["facility_id", "measure_id", "start_date", "end_date"]
     order = [c for c in SOURCE_COLUMNS if c not in keys]
-    return keep_smallest(src, keys, order)
+    return keep_smallest(src, keys, order, spread=True)
 
 
 # ------------------------------------------------------------ standardize
