@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import statistics
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -41,6 +42,26 @@ def test_portions_in_any_order_end_in_the_same_tables(spark, data_dir, tmp_path)
     assert {sum(r[1:]) for r in changes} == {parts.read(model.MART).count()} and len(changes) == 17
 
 
+def test_measure_rows_are_typed_once_for_both_tables(spark, data_dir, tmp_path):
+    curated = standardize.curated_from_source(care_measures(spark, os.path.join(data_dir, "sf0.001")))
+    store = TableStore(spark, str(tmp_path))
+    model.build_model(store, replace(curated, measures=None, quarantined=None))
+    for name, expected in ((model.MEASURES, curated.measures), (model.QUARANTINE, curated.quarantined)):
+        found = store.read(name).select(*expected.columns)
+        assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty() and not found.isEmpty()
+
+
+def test_an_update_moves_no_rows_to_write_the_fact_table(spark, data_dir, tmp_path, monkeypatch):
+    written = []
+    stage = TableStore.stage
+    monkeypatch.setattr(TableStore, "stage", lambda self, name, *args: written.append(name) or stage(self, name, *args))
+    store, folder = TableStore(spark, str(tmp_path)), os.path.join(data_dir, "sf0.001")
+    model.build_model(store, standardize.curated_from_source(care_measures(spark, folder)))
+    model.update_model(store, measure_releases(spark, folder))
+    assert model.FACT not in written and store.read(model.FACT).count() == store.read(model.MEASURES).count()
+    assert store.current(model.FACT).pieces.keys() == store.current(model.MEASURES).pieces.keys()
+
+
 def test_withdrawn_releases_leave_no_trace(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "sf0.001")
     curated, feed = standardize.curated_from_source(care_measures(spark, folder)), measure_releases(spark, folder)
