@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from triageflow.operators.ranking import grouped_medians
-from triageflow.plans import model, reports, standardize, star
+from triageflow.plans import model, reports, scorecard, standardize, star
 from triageflow.sources.csv_text import source_records
 from triageflow.sources.tables import GRAIN, care_measures, measure_releases
 from triageflow.sources.versions import TableStore
@@ -62,6 +62,22 @@ def test_an_update_moves_no_rows_to_write_the_fact_table(spark, data_dir, tmp_pa
     assert store.current(model.FACT).pieces.keys() == store.current(model.MEASURES).pieces.keys()
 
 
+def test_quality_model_reads_its_measures_once(spark, data_dir, tmp_path):
+    source = care_measures(spark, os.path.join(data_dir, "sf0.001"))
+    measures, _ = standardize.curate_all_conditions(source)
+    measures = measures.where(F.col("condition").isin(*scorecard.CONDITIONS)).localCheckpoint()
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(measure_id):
+        seen.add(1)
+        return measure_id
+
+    facilities = standardize.curated_from_source(source).facilities
+    scorecard.write_quality_model(TableStore(spark, str(tmp_path)), measures.withColumn("measure_id", counted("measure_id")), facilities)
+    assert seen.value == measures.count()
+
+
 def test_withdrawn_releases_leave_no_trace(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "sf0.001")
     curated, feed = standardize.curated_from_source(care_measures(spark, folder)), measure_releases(spark, folder)

@@ -18,7 +18,7 @@ MEASURE_KEY = ["condition", "measure_id"]
 
 def write_quality_model(store: TableStore, measures: DataFrame, facilities: DataFrame) -> None:
     """Dimensions and one fact table for all three conditions; measures are keyed by condition and id."""
-    rows = measures.where(F.col("condition").isin(*CONDITIONS))
+    rows = store.read_version(store.stage("quality_measures", measures.where(F.col("condition").isin(*CONDITIONS))))
     fact = store.stage("fct_quality_measures", rows.drop("measure_name").withColumn("date_key", star.date_key(F.col("end_date"))))
     names = rows.groupBy(*MEASURE_KEY).agg(F.min("measure_name").alias("measure_name"))
     store.commit(
@@ -31,8 +31,8 @@ def write_quality_model(store: TableStore, measures: DataFrame, facilities: Data
     )
 
 
-def facility_scorecard(fact: DataFrame, dim_hospital: DataFrame) -> DataFrame:
-    """Each facility's latest value of every measure beside the medians of its state and of all facilities.
+def latest_scores(fact: DataFrame, dim_hospital: DataFrame) -> DataFrame:
+    """Each facility's latest value of every measure, with the facility's state.
 
     The latest row counts even if it has no score: an older period never fills in.
     """
@@ -40,7 +40,11 @@ def facility_scorecard(fact: DataFrame, dim_hospital: DataFrame) -> DataFrame:
     latest = keep_latest(fact.select(*MEASURE_KEY, *columns), [*MEASURE_KEY, "facility_id"], ["end_date", "start_date"])
     value = F.when(F.col("score_available"), plain_decimal("score_raw"))
     scored = latest.withColumn("value", value).where(F.col("value").isNotNull())
-    rows = scored.join(dim_hospital.select("facility_id", "state"), "facility_id", "left")
+    return scored.join(dim_hospital.select("facility_id", "state"), "facility_id", "left")
+
+
+def facility_scorecard(rows: DataFrame) -> DataFrame:
+    """The latest scores beside the medians of their state and of all facilities."""
     national = grouped_medians(rows, "value", MEASURE_KEY, out="national_median")
     by_state = grouped_medians(rows, "value", [*MEASURE_KEY, "state"], out="state_median").withColumnRenamed("state", "_state")
     same = [rows[k] == by_state[k] for k in MEASURE_KEY] + [rows["state"].eqNullSafe(by_state["_state"])]
