@@ -47,3 +47,10 @@ def test_only_chosen_facility_rows_are_cleaned(spark, data_dir):
     for facilities in (ingest.landing(source).facilities, ingest.unquarantined_facilities(source)):
         compared = _plan(facilities).split("Exchange")[-1]
         assert "trim(facility_id" in compared and "trim(facility_name" not in compared
+
+
+def test_repeated_facility_rows_are_merged_before_any_are_sorted(spark, data_dir):
+    source = care_measures(spark, os.path.join(data_dir, "sf0.001"))
+    for facilities in (ingest.extract_facilities(source), ingest.landing(source).facilities, ingest.unquarantined_facilities(source)):
+        first_step = _plan(facilities).split("Exchange")[-1]
+        assert "HashAggregate" in first_step and "Sort" not in first_step
