@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 
-from triageflow.plans import ingest, queries, standardize, star
+from triageflow.plans import ingest, model, queries, standardize, star
 from triageflow.sources.tables import care_measures
 
 
@@ -54,3 +54,15 @@ def test_repeated_facility_rows_are_merged_before_any_are_sorted(spark, data_dir
     for facilities in (ingest.extract_facilities(source), ingest.landing(source).facilities, ingest.unquarantined_facilities(source)):
         first_step = _plan(facilities).split("Exchange")[-1]
         assert "HashAggregate" in first_step and "Sort" not in first_step
+
+
+def test_equal_measure_names_are_merged_before_any_are_sorted(spark, data_dir):
+    source = care_measures(spark, os.path.join(data_dir, "sf0.001"))
+    first_step = _plan(model.measure_names(ingest.extract_measures(source))).split("Exchange")[-1]
+    assert "HashAggregate" in first_step and "Sort" not in first_step
+
+
+def test_dates_are_parsed_once_for_each_row(spark, data_dir):
+    source = care_measures(spark, os.path.join(data_dir, "sf0.001"))
+    plan = _plan(standardize.typed_measures(ingest.extract_measures(source)))
+    assert plan.count("as date)") == 2
