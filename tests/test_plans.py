@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 import re
 
-from triageflow.plans import ingest, model, queries, standardize, star
-from triageflow.sources.tables import care_measures
+from triageflow.plans import incremental, ingest, model, queries, releases, standardize, star
+from triageflow.sources.tables import care_measures, measure_releases
 
 
 def _plan(df) -> str:
@@ -66,3 +66,13 @@ def test_dates_are_parsed_once_for_each_row(spark, data_dir):
     source = care_measures(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(standardize.typed_measures(ingest.extract_measures(source)))
     assert plan.count("as date)") == 2
+
+
+def test_written_measure_rows_are_not_sorted_before_they_reach_the_task_of_their_key(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    valid = releases.type_releases(measure_releases(spark, folder)).valid
+    base = valid.limit(5).select(*releases.CURATED_MEASURE_COLUMNS)
+    base.write.parquet(str(tmp_path / "base"))
+    written = spark.read.parquet(str(tmp_path / "base"))
+    for chosen in (releases.merge_releases(written, valid), model.latest_rows(incremental.with_feed_columns(written))):
+        assert "Sort" not in _plan(chosen).split("Exchange")[-1]
