@@ -62,6 +62,21 @@ def test_an_update_moves_no_rows_to_write_the_fact_table(spark, data_dir, tmp_pa
     assert store.current(model.FACT).pieces.keys() == store.current(model.MEASURES).pieces.keys()
 
 
+def test_measure_rows_are_written_once_before_they_are_merged(spark, data_dir, tmp_path, monkeypatch):
+    written = []
+    stage = TableStore.stage
+    monkeypatch.setattr(TableStore, "stage", lambda self, name, rows, *by: written.append((name, rows.columns)) or stage(self, name, rows, *by))
+    store, folder = TableStore(spark, str(tmp_path)), os.path.join(data_dir, "sf0.001")
+    for job in (
+        lambda: model.build_model(store, standardize.curated_from_source(care_measures(spark, folder))),
+        lambda: model.update_model(store, measure_releases(spark, folder).where("release_id = 'R2025-04'")),
+    ):
+        written.clear()
+        job()
+        whole_rows = [name for name, columns in written if {"footnote", "sample_size"} <= set(columns)]
+        assert len(whole_rows) == len(set(whole_rows)) and len({"typed_measures", model.MEASURES, "release_winners"} & set(whole_rows)) == 1
+
+
 def test_quality_model_reads_its_measures_once(spark, data_dir, tmp_path):
     source = care_measures(spark, os.path.join(data_dir, "sf0.001"))
     measures, _ = standardize.curate_all_conditions(source)
